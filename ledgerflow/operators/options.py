@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.rows import one_per_key
 from ledgerflow.functions.dates import as_date, is_weekday, previous_weekday
 from ledgerflow.functions.stats import median_abs_deviation, nearest_rank, sorted_median
 
@@ -57,7 +58,7 @@ def quotes_on(chain: DataFrame, as_of, side: str | None = "call") -> DataFrame:
                     F.coalesce("volume", F.lit(0)).cast("bigint").alias("volume"),
                     F.coalesce("last_price", F.lit(0.0)).alias("last_price"),
                     "source_pos")
-            .dropDuplicates(["symbol"]))
+            .transform(lambda df: one_per_key(df, ["symbol"])))
 
 
 def underlying_closes(bars: DataFrame, tickers: DataFrame, as_of) -> DataFrame:

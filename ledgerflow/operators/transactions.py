@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.rows import one_per_key
+
 # The lookup runs in Python workers; shipping this module's functions by
 # value means executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +48,7 @@ LOOKUP_RATE = 100.0
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``; rows landed twice are copies."""
-    return log.dropDuplicates(["partition", "offset"])
+    return one_per_key(log, ["partition", "offset"])
 
 
 def validate_schema(records: DataFrame) -> DataFrame:
@@ -118,6 +120,15 @@ def identity_lookup(merchant_id: str) -> str:
     return merchant_id
 
 
+#: The default lookup calls no service, so it needs no pacing.  A lookup
+#: function is paced unless it carries ``paced = False``.
+identity_lookup.paced = False
+
+
+def is_paced(lookup: Callable[[str], str]) -> bool:
+    return bool(getattr(lookup, "paced", True))
+
+
 def _lookup_partition(lookup: Callable[[str], str], rate_per_task: float, attempts: int,
                       pause_s: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     interval = 1.0 / rate_per_task if rate_per_task > 0 else 0.0
@@ -160,7 +171,8 @@ def lookup_merchants(merchants: DataFrame, lookup: Callable[[str], str] = identi
     :class:`PermanentLookupError` is not retried.  Lookups must be
     idempotent: a task retried by Spark repeats its calls.
     """
-    fn = _lookup_partition(lookup, rate / concurrency, attempts, pause_s)
+    per_task = rate / concurrency if is_paced(lookup) else 0.0
+    fn = _lookup_partition(lookup, per_task, attempts, pause_s)
     return (merchants.select("merchant_id").distinct()
             .repartition(concurrency, "merchant_id")
             .mapInPandas(fn, "merchant_id string, enriched_merchant_id string, status string"))

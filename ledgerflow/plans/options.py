@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.rows import one_per_key
 from ledgerflow.functions.dates import expiry_calendar, previous_weekday as prev_weekday_col
 from ledgerflow.functions.dates import third_friday as third_friday_col
 from ledgerflow.operators import options as op
@@ -92,7 +93,7 @@ def strike_band(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     chain, bars = _inputs(spark, base_dir)
     calls = (chain.where((F.col("quote_date") == F.to_date(F.lit(str(as_of))))
                          & (F.col("side") == "call"))
-             .dropDuplicates(["symbol"]))
+             .transform(lambda df: one_per_key(df, ["symbol"])))
     closes = op.underlying_closes(bars, calls.select("ticker"), as_of)
     return (op.strike_band(calls.join(closes, "ticker"))
             .select("ticker", "expiry", "symbol", "strike", "close", "open_interest",
