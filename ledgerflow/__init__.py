@@ -7,4 +7,13 @@ Stream jobs use Structured Streaming with checkpointed state and idempotent
 per-batch sinks.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions the jobs run on executors (the merchant lookup and the
+# stream state function) are shipped by value, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

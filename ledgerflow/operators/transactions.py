@@ -14,21 +14,15 @@ merchant lookup runs once per distinct merchant.
 
 from __future__ import annotations
 
-import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.rows import one_per_key
 
-# The lookup runs in Python workers; shipping this module's functions by
-# value means executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TXN_SCHEMA = ("merchantId string, transactionId string, amount double, "
               "eventTimestampMs bigint, _corrupt string")
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"}
