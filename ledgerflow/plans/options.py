@@ -41,10 +41,16 @@ def _top(spark, chain, bars, as_of) -> DataFrame:
 
 
 def scored_contracts(spark: SparkSession, base_dir: str, as_of=AS_OF,
-                     policy: str = "columnar") -> DataFrame:
-    """Every top contract of the screen with its statistics and flags."""
+                     policy: str = "columnar", top: DataFrame | None = None) -> DataFrame:
+    """Every top contract of the screen with its statistics and flags.
+
+    ``top`` (the ranked contracts) is used three times -- as the scored
+    rows and as the symbol filter of the history and previous-close scans
+    -- so callers that run the plan once pass a materialised copy.
+    """
     chain, bars = _inputs(spark, base_dir)
-    top = _top(spark, chain, bars, as_of)
+    if top is None:
+        top = _top(spark, chain, bars, as_of)
     symbols = top.select("symbol")
     stats = op.history_stats(op.trailing_arrays(bars, symbols, as_of, policy=policy))
     if policy == "columnar":
@@ -61,22 +67,26 @@ def option_spike_scan(spark: SparkSession, base_dir: str, as_of=AS_OF,
     """Flagged out-of-the-money monthly calls whose volume is a robust outlier
     against their own trailing history while their price rose.
 
-    Writes ``scored`` (every top contract with its statistics and flags) and
-    ``flagged`` below ``out_dir`` (a fresh run folder in the shared work
-    folder by default), both partitioned by ``as_of``, and returns the
-    flagged rows read back from the written table.
+    Writes three tables below ``out_dir`` (a fresh run folder in the shared
+    work folder by default), each partitioned by ``as_of``: ``top`` (the
+    ranked contracts, at most 10 per ticker and expiry), ``scored`` (every
+    top contract with its statistics and flags) and ``flagged``.  Each is
+    computed once from the table written before it, so the chain and bar
+    scans behind the ranking run a single time.  Returns the flagged rows.
     """
     out = out_dir or new_run_dir(spark, "option_spike_scan")
-    scored = scored_contracts(spark, base_dir, as_of, policy).withColumn(
-        "as_of", F.lit(str(as_of)))
+    day = str(as_of)
+    chain, bars = _inputs(spark, base_dir)
+    write_partitioned(_top(spark, chain, bars, as_of).withColumn("as_of", F.lit(day)),
+                      f"{out}/top", ["as_of"])
+    top = spark.read.parquet(f"{out}/top").where(F.col("as_of") == day).drop("as_of")
+    scored = scored_contracts(spark, base_dir, as_of, policy, top=top).withColumn("as_of", F.lit(day))
     cols = SCAN_COLUMNS + ["candidate", "volume_spike", "flagged", "as_of"]
-    # The scored table is written once; the flagged table is derived from
-    # the written copy, so the plan above runs a single time.
     write_partitioned(scored.select(*cols), f"{out}/scored", ["as_of"])
-    written = spark.read.parquet(f"{out}/scored").where(F.col("as_of") == str(as_of))
+    written = spark.read.parquet(f"{out}/scored").where(F.col("as_of") == day)
     flagged = written.where("flagged").select(*SCAN_COLUMNS, "as_of")
     write_partitioned(flagged, f"{out}/flagged", ["as_of"])
-    return (spark.read.parquet(f"{out}/flagged").where(F.col("as_of") == str(as_of))
+    return (spark.read.parquet(f"{out}/flagged").where(F.col("as_of") == day)
             .select(*SCAN_COLUMNS))
 
 

@@ -36,10 +36,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared work folder named by ``spark.checkpoint.dir``."""
-    value = spark.conf.get(SHARED_DIR_CONF, None)
+    """Return the shared work folder: ``spark.checkpoint.dir``, or the folder
+    given to ``SparkContext.setCheckpointDir``."""
+    sc = spark.sparkContext
+    value = sc.getConf().get(SHARED_DIR_CONF, None)
     if not value:
-        value = spark.sparkContext.getConf().get(SHARED_DIR_CONF, None)
+        chosen = sc._jsc.sc().getCheckpointDir()
+        value = chosen.get() if chosen.isDefined() else None
     if not value:
         raise RuntimeError(
             f"{SHARED_DIR_CONF} is not set; point it at shared storage "
@@ -48,6 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    try:
+        shared_dir(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared work folder for one run of ``job``."""
     return f"{shared_dir(spark)}/ledgerflow/{job}-{uuid.uuid4().hex[:12]}"
