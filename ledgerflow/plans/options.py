@@ -16,7 +16,7 @@ from ledgerflow.functions.dates import expiry_calendar, previous_weekday as prev
 from ledgerflow.functions.dates import third_friday as third_friday_col
 from ledgerflow.operators import options as op
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.sinks import write_partitioned
+from ledgerflow.sources.sinks import write_day
 from ledgerflow.sources.tables import read_table
 
 AS_OF = "2024-03-28"
@@ -77,17 +77,14 @@ def option_spike_scan(spark: SparkSession, base_dir: str, as_of=AS_OF,
     out = out_dir or new_run_dir(spark, "option_spike_scan")
     day = str(as_of)
     chain, bars = _inputs(spark, base_dir)
-    write_partitioned(_top(spark, chain, bars, as_of).withColumn("as_of", F.lit(day)),
-                      f"{out}/top", ["as_of"])
-    top = spark.read.parquet(f"{out}/top").where(F.col("as_of") == day).drop("as_of")
+    top = write_day(_top(spark, chain, bars, as_of).withColumn("as_of", F.lit(day)),
+                    f"{out}/top", "as_of", day).drop("as_of")
     scored = scored_contracts(spark, base_dir, as_of, policy, top=top).withColumn("as_of", F.lit(day))
     cols = SCAN_COLUMNS + ["candidate", "volume_spike", "flagged", "as_of"]
-    write_partitioned(scored.select(*cols), f"{out}/scored", ["as_of"])
-    written = spark.read.parquet(f"{out}/scored").where(F.col("as_of") == day)
-    flagged = written.where("flagged").select(*SCAN_COLUMNS, "as_of")
-    write_partitioned(flagged, f"{out}/flagged", ["as_of"])
-    return (spark.read.parquet(f"{out}/flagged").where(F.col("as_of") == day)
-            .select(*SCAN_COLUMNS))
+    written = write_day(scored.select(*cols), f"{out}/scored", "as_of", day)
+    flagged = write_day(written.where("flagged").select(*SCAN_COLUMNS, "as_of"),
+                        f"{out}/flagged", "as_of", day)
+    return flagged.select(*SCAN_COLUMNS)
 
 
 def option_spike_scan_nested_policy(spark: SparkSession, base_dir: str, as_of=AS_OF,

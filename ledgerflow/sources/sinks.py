@@ -5,6 +5,7 @@ partition and nothing else."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -19,3 +20,12 @@ def read_back(spark: SparkSession, path: str, schema: str | None = None) -> Data
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_day(df: DataFrame, path: str, day_col: str, day: str) -> DataFrame:
+    """Write ``df`` (which carries ``day_col`` = ``day``) as partition
+    ``day`` of the table at ``path`` and return that partition read back
+    with ``df``'s schema, so an empty partition reads as an empty table."""
+    write_partitioned(df, path, [day_col])
+    return (df.sparkSession.read.schema(df.schema).parquet(path)
+            .where(F.col(day_col) == day))
