@@ -97,17 +97,15 @@ def top_open_interest(band: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per (ticker, expiry): the ``n`` largest open interests, ties by lower
     ``source_pos``, with a gap-free ``rank`` and the band count ``in_band``.
 
-    The ranking window holds only ``row_number`` so Spark plans it as a
-    window group limit, which also trims each group on the map side before
-    the shuffle; the band count is a separate partial aggregation joined
-    back to the (at most ``n`` per group) survivors.
+    Rank and count share one window (one shuffle and sort of the band), so
+    the band is computed once; a (ticker, expiry) group holds one listing's
+    strikes, a few hundred rows at most.
     """
-    w = Window.partitionBy("ticker", "expiry").orderBy(
-        F.col("open_interest").desc(), F.col("source_pos").asc(), F.col("symbol").asc())
-    top = (band.withColumn("rank", F.row_number().over(w))
-           .where(F.col("rank") <= n))
-    counts = band.groupBy("ticker", "expiry").agg(F.count(F.lit(1)).alias("in_band"))
-    return top.join(counts, ["ticker", "expiry"])
+    group = Window.partitionBy("ticker", "expiry")
+    w = group.orderBy(F.col("open_interest").desc(), F.col("source_pos").asc(), F.col("symbol").asc())
+    return (band.withColumn("rank", F.row_number().over(w))
+            .withColumn("in_band", F.count(F.lit(1)).over(group))
+            .where(F.col("rank") <= n))
 
 
 def history_window(bars: DataFrame, as_of, lookback: int = LOOKBACK,
