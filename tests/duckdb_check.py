@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(v):
     if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         ts = pd.Timestamp(v)
         return ts.tz_convert(None) if ts.tzinfo else ts
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     return v
