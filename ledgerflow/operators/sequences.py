@@ -47,28 +47,48 @@ def _product(values) -> F.Column:
                        lambda acc, x: F.try_multiply(acc, x.cast("bigint")))
 
 
+#: Distinct integers other than 0, 1 and -1 have |v| >= 2, so a product of
+#: 64 of them exceeds 64 bits: a member whose other non-zero members number
+#: more than this bound can only get null (or 0 when a zero is among them).
+EXACT_GROUP_LIMIT = 65
+
+
 def leave_one_out_product(df: DataFrame, group: str, value: str) -> DataFrame:
     """For each distinct non-null member of a group, the product of the other
     members as a 64-bit integer, without division; 1 for a group of one,
     null on overflow.
 
     Zeros are counted separately, so a zero among the others gives 0 even
-    when the non-zero product would overflow.  The non-zero product of the
-    members before and after each one is taken over window frames.
+    when the non-zero product would overflow.  Group sizes come from a
+    partial aggregation; only groups small enough for the product to fit
+    (at most :data:`EXACT_GROUP_LIMIT` + 1 non-zero members) are ordered in
+    a window, where the non-zero product of the members before and after
+    each one is taken over window frames.  Larger groups, however hot, are
+    answered from their counts alone, row by row.
     """
     members = (df.where(F.col(value).isNotNull())
                .select(group, F.col(value).alias("_m")).distinct())
+    sizes = members.groupBy(group).agg(F.count_if(F.col("_m") != 0).alias("_nz"),
+                                       F.count_if(F.col("_m") == 0).alias("_z"))
+    sized = members.join(sizes, group)
+    others_zero = F.col("_z") - F.when(F.col("_m") == 0, 1).otherwise(0)
+    small = sized.where(F.col("_nz") <= EXACT_GROUP_LIMIT + 1)
+    large = sized.where(F.col("_nz") > EXACT_GROUP_LIMIT + 1)
+
     w = Window.partitionBy(group).orderBy("_m")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
     nz = F.when(F.col("_m") != 0, F.col("_m"))
-    zeros_all = F.count_if(F.col("_m") == 0).over(Window.partitionBy(group))
-    others_zero = zeros_all - F.when(F.col("_m") == 0, 1).otherwise(0)
     prod = F.try_multiply(_product(F.collect_list(nz).over(before)),
                           _product(F.collect_list(nz).over(after)))
-    return members.select(
+    exact = small.select(
         group, F.col("_m").alias(value),
         F.when(others_zero > 0, F.lit(0).cast("bigint")).otherwise(prod).alias("product"))
+    bounded = large.select(
+        group, F.col("_m").alias(value),
+        F.when(others_zero > 0, F.lit(0).cast("bigint")).otherwise(
+            F.lit(None).cast("bigint")).alias("product"))
+    return exact.unionByName(bounded)
 
 
 def container_totals(containers: DataFrame, items: DataFrame, container: str,

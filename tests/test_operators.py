@@ -235,3 +235,22 @@ def test_lookup_is_paced(spark):
 def test_whole_counts(spark):
     df = spark.createDataFrame([("12.0",), ("12.5",), (None,), ("7",), ("x",)], "t string")
     assert [r[0] for r in df.select(whole_count(F.col("t"))).collect()] == [12, 0, 0, 7, 0]
+
+
+def test_leave_one_out_large_groups_match_brute_force(spark):
+    # A group of 80 distinct members (with a zero), one of 70 without, one
+    # of 66 near the bound: products past 64 bits are null, a zero gives 0.
+    rows = [(1, v) for v in range(0, 80)] + [(2, v) for v in range(1, 71)] + \
+           [(3, v) for v in [1] * 2 + list(range(1, 67))] + [(4, v) for v in [-1, 1, 2, 3]]
+    df = spark.createDataFrame(rows, "g bigint, v bigint")
+    got = {(r.g, r.v): r.product for r in sq.leave_one_out_product(df, "g", "v").collect()}
+    members = {}
+    for g, v in rows:
+        members.setdefault(g, set()).add(v)
+    for g, vs in members.items():
+        for v in vs:
+            p = 1
+            for o in vs - {v}:
+                p *= o
+            want = p if -2 ** 63 <= p < 2 ** 63 else None
+            assert got[(g, v)] == want, (g, v)
