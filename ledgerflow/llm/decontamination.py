@@ -4,7 +4,7 @@ Benchmark items are few and texts are many, so texts stay where they are:
 each task slides windows as long as an item over its texts and looks them up
 among the items.  Distance is counted in words changed, added or left out.
 
-1. Only windows that hold enough of the items' words can be close to one.
+1. Only places that hold enough of an item's rarest words can be close to it.
 2. A random walk (CGK embedding) copies a window's words to a longer sequence
    and repeats each word or not by a random bit of the word and step.  Two
    windows a few edits apart fall back into step, so their sequences agree in
@@ -17,7 +17,6 @@ among the items.  Distance is counted in words changed, added or left out.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,81 +56,94 @@ class ItemSearch:
     def __init__(self, items: list[tuple[object, str]], most_edits: float = 0.2, places: int = 2, repeats: int = 16,
                  seed: int = 11):
         self.vocabulary: dict[str, int] = {}
-        self.items = []
-        for item, text in items:
+        self.names, self.words = [], []
+        for name, text in items:
             words = WORD.findall(text.lower())
             if words:
-                codes = [self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in words]
-                self.items.append((item, np.array(codes, np.int32)))
-        self.most_edits = most_edits
+                self.names.append(name)
+                self.words.append(np.array([self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in words]))
+        self.length = np.array([len(words) for words in self.words], np.int64)
+        self.allowed = (most_edits * self.length).astype(np.int64)
+        self._index_rare_words()
         rng = np.random.default_rng(seed)
-        self.by_length = defaultdict(list)
-        for k, (_, codes) in enumerate(self.items):
-            self.by_length[len(codes)].append(k)
-        self.pad = int(most_edits * max(self.by_length, default=0)) + 1
-        # A window's sequence is about twice its length; one bit per word and step drives each walk.
-        steps = 2 * max(self.by_length, default=0)
-        self.walks = rng.integers(0, 2, (repeats, steps, 64), np.int8)
-        self.salt = rng.integers(0, 64, len(self.vocabulary) + 1)
-        self.places = {length: np.sort(rng.integers(0, 2 * length, (repeats, places))) for length in self.by_length}
-        self.tables = {length: self._tables(length, members) for length, members in self.by_length.items()}
-
-    def _tables(self, length: int, members: list[int]) -> list[dict[int, list[int]]]:
-        stream = np.concatenate([self.items[k][1] for k in members])
-        tables = []
-        for keys in self.keys(stream, np.arange(len(members)) * length, length):
-            table = defaultdict(list)
-            for k, key in zip(members, keys.tolist()):
-                table[key].append(k)
-            tables.append(dict(table))
-        return tables
-
-    def keys(self, stream: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
-        """For each walk, one hash per window of ``length`` words."""
-        for walk, places in zip(self.walks, self.places[length]):
-            offset, key = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
-            for step in range(places[-1] + 1):
-                inside = offset < length
-                words = np.where(inside, stream[np.minimum(starts + np.minimum(offset, length - 1), len(stream) - 1)], 0)
-                for _ in range(int((places == step).sum())):
-                    key = key * (len(self.vocabulary) + 1) + words
-                offset += walk[step][self.salt[words]]
-            yield key
-
-    def find(self, texts: list[str]) -> Iterator[tuple[int, object, int, int]]:
+        # One random bit per walk, step and kind of word says whether the walk moves on.
+        self.steps = rng.integers(0, 2, (2 * max(self.length, default=0), repeats, 64), np.int8)
+        self.kind = rng.integers(0, 64, len(self.vocabulary) + 1)
+        self.places = rng.random((repeats, places))
+        self.keys = [self.sample(words, np.zeros(1, np.int64), len(words))[:, 0] for words in self.words]
+
+    def _index_rare_words(self) -> None:
+        """List the items by their rarest words.  An edit takes away one word
+        at most, so a near passage has all of them but ``allowed``."""
+        spread = np.bincount(np.concatenate([[0], *map(np.unique, self.words)]), minlength=len(self.vocabulary) + 1)
+        lists: list[list[int]] = [[] for _ in spread]
+        self.needed = (self.length - self.allowed + 1) // 2
+        for item, words in enumerate(self.words):
+            rarest = np.argsort(spread[words], kind="stable")[:self.needed[item] + self.allowed[item]]
+            for word in set(words[rarest].tolist()):
+                lists[word].append(item)
+        self.list_size = np.array([len(items) for items in lists])
+        self.list_start = np.cumsum(self.list_size) - self.list_size
+        self.lists = np.array([item for items in lists for item in items], np.int64)
+
+    def sample(self, stream: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """By walk and window of ``length`` words, a hash of the sampled places."""
+        walks = np.arange(len(self.places))[:, None]
+        places = np.sort((self.places * 2 * length).astype(np.int64), axis=1)
+        offset, keys = np.zeros((2, len(walks), len(starts)), np.int64)
+        for step in range(places.max() + 1):
+            at = np.minimum(starts + np.minimum(offset, length - 1), len(stream) - 1)
+            words = np.where(offset < length, stream[at], 0)
+            for column in places.T:
+                keys = np.where((column == step)[:, None], keys * (len(self.vocabulary) + 1) + words, keys)
+            offset += self.steps[step][walks, self.kind[words]]
+        return keys
+
+    def likely_places(self, stream: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items with the first and last start of windows that hold enough of their rare words."""
+        at = np.flatnonzero(self.list_size[stream])
+        size = self.list_size[stream[at]]
+        inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        item, at = self.lists[np.repeat(self.list_start[stream[at]], size) + inner], np.repeat(at, size)
+        order = np.lexsort((at, item))
+        item, at = item[order], at[order]
+        last = np.arange(len(item)) + self.needed[item] - 1
+        inside = np.minimum(last, len(item) - 1)
+        reach = self.length[item] + self.allowed[item]
+        near = np.flatnonzero((last < len(item)) & (item[inside] == item) & (at[inside] - at < reach))
+        first, final = at[inside[near]] - reach[near] + 1, at[near]
+        open_item = -1
+        for k, low, high in zip(item[near].tolist(), first.tolist(), final.tolist()):
+            if k == open_item and low <= end + 1:
+                end = max(end, high)
+                continue
+            if open_item >= 0:
+                yield open_item, begin, end
+            open_item, begin, end = k, low, high
+        if open_item >= 0:
+            yield open_item, begin, end
+
+    def find(self, texts: list[str]) -> list[tuple[int, object, int, int]]:
         """The text's place in the list, the item, the edits and the item's
         words, for each item near a passage of a text."""
-        codes, owners = [], []
-        for k, text in enumerate(texts):
-            words = [*map(self.vocabulary.get, WORD.findall(text.lower()))]
-            codes.append(np.array([word or 0 for word in words] + [0] * self.pad, np.int32))
-            owners.append(np.full(len(codes[-1]), k))
-        if not texts or not self.items:
-            return
-        stream, owner = np.concatenate(codes), np.concatenate(owners)
-        known = np.concatenate([[0], np.cumsum(stream > 0)])
-        begins = np.searchsorted(owner, np.arange(len(texts) + 1))
-        for length, tables in self.tables.items():
-            allowed = int(self.most_edits * length)
-            ends = np.minimum(np.arange(len(stream)) + length, len(stream))
-            starts = np.flatnonzero(known[ends] - known[:-1] >= length - allowed)
-            if not len(starts):
-                continue
-            pairs = defaultdict(set)
-            for table, keys in zip(tables, self.keys(stream, starts, length)):
-                for at in np.flatnonzero(np.isin(keys, np.fromiter(table, np.int64))).tolist():
-                    for k in table[int(keys[at])]:
-                        pairs[int(owner[starts[at]]), k].add(int(starts[at]))
-            for (text, k), found in pairs.items():
-                item, words = self.items[k]
-                nearest = length + 1
-                for start in sorted(found):
-                    low, high = max(start - allowed, begins[text]), min(start + length + allowed, begins[text + 1])
-                    nearest = min(nearest, passage_distance(words, stream[low:high]))
-                    if not nearest:
-                        break
-                if nearest <= allowed:
-                    yield text, item, nearest, length
+        if not texts or not self.words:
+            return []
+        # No window reaches from one text into the next but over its padding.
+        padding = [0] * int((self.length + self.allowed).max())
+        codes = [[word or 0 for word in map(self.vocabulary.get, WORD.findall(text.lower()))] + padding for text in texts]
+        begins = np.cumsum([0, *map(len, codes)])
+        stream = np.concatenate([np.array(words, np.int64) for words in codes])
+        nearest: dict[tuple[int, int], int] = {}
+        for item, begin, end in self.likely_places(stream):
+            text = int(np.searchsorted(begins, end, "right")) - 1
+            starts = np.arange(max(begin, begins[text]), end + 1)
+            hits = starts[(self.sample(stream, starts, self.length[item]) == self.keys[item][:, None]).any(axis=0)]
+            if len(hits):
+                high = hits[-1] + self.length[item] + self.allowed[item]
+                edits = passage_distance(self.words[item], stream[max(hits[0] - self.allowed[item], begins[text]):high])
+                if edits <= self.allowed[item]:
+                    nearest[text, item] = min(edits, nearest.get((text, item), edits))
+        return [(text, self.names[item], edits, int(self.length[item])) for (text, item), edits in nearest.items()]
 
 
 def blocks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
