@@ -4,8 +4,7 @@ dead-letter and render.
 Each takes and returns a DataFrame in the log's row shape (``key``,
 ``value``, ``partition``, ``offset``, ``ts``) plus derived columns, so the
 same functions serve the batch replay and every micro-batch of the stream.
-Decoding is one ``from_json`` call per row with a declared schema; a value
-that is not a JSON object is caught through the corrupt-record column.
+Values are decoded strictly, with a declared schema.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVENT_SCHEMA = "id string, merchantId string, amount double, _corrupt string"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+from ledgerflow.functions.json import json_number, json_object
+
+EVENT_SCHEMA = "id: string, merchantId: string, amount: variant"
 
 #: Text written for a rejected event that did not decode, and the prefix of
 #: the JSON written for one that did.
@@ -32,15 +32,13 @@ def decode(log: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``parsed`` is true when the value is a JSON object (``{}`` included);
     otherwise the fields are null.  Fields are not trimmed; a literal
-    ``NaN`` amount stays NaN.
+    ``NaN`` amount stays NaN, and an amount given as text is null.
     """
-    e = F.from_json(F.col(value_col), EVENT_SCHEMA, JSON_OPTIONS)
-    df = log.withColumn("_e", e)
-    parsed = F.col("_e").isNotNull() & F.col("_e._corrupt").isNull()
-    return (df.withColumn("parsed", parsed)
-            .withColumn("id", F.when(parsed, F.col("_e.id")))
-            .withColumn("merchant_id", F.when(parsed, F.col("_e.merchantId")))
-            .withColumn("amount", F.when(parsed, F.col("_e.amount")))
+    return (log.withColumn("_e", json_object(F.col(value_col), EVENT_SCHEMA))
+            .withColumn("parsed", F.col("_e").isNotNull())
+            .withColumn("id", F.col("_e.id"))
+            .withColumn("merchant_id", F.col("_e.merchantId"))
+            .withColumn("amount", json_number(F.col("_e.amount")))
             .drop("_e"))
 
 

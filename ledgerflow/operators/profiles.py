@@ -21,12 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROFILE_SCHEMA = "merchantId string, merchantName string"
+from ledgerflow.functions.json import json_object
+
+PROFILE_SCHEMA = "merchantName: string"
 
 
 def profile_name(value: Column) -> Column:
     """``merchantName`` of a profile value; null when it does not parse or lacks it."""
-    return F.from_json(value, PROFILE_SCHEMA)["merchantName"]
+    return json_object(value, PROFILE_SCHEMA)["merchantName"]
 
 
 def latest(changelog: DataFrame, as_of=None) -> DataFrame:

@@ -36,7 +36,7 @@ def missing_by_checksum(df: DataFrame, group: str, value: str) -> DataFrame:
     distinct_vals = (df.where(F.col(value).isNotNull())
                      .select(group, F.col(value).cast("bigint").alias("_v")).distinct())
     agg = distinct_vals.groupBy(group).agg(F.max("_v").alias("_n"), F.sum("_v").alias("_s"))
-    missing = (F.col("_n") * (F.col("_n") + 1) / 2).cast("bigint") - F.col("_s")
+    missing = F.expr("_n * (_n + 1) div 2 - _s")
     return (df.select(group).distinct().join(agg, group, "left")
             .select(group, F.col("_n").cast("int").alias("n"), missing.alias("missing")))
 
@@ -112,14 +112,14 @@ def merge_into_first(totals: DataFrame, owners: DataFrame, container: str,
 
     A target ends with its owners' total over all containers, so the merge
     is two aggregations instead of copying item rows.  Containers without
-    an owner form no pairs.
+    an owner, and an owner's only container, form no pairs.
     """
     t = totals.join(owners.select(container, owner), container, "left")
     per_owner = (t.where(F.col(owner).isNotNull()).groupBy(owner)
-                 .agg(F.min(container).alias("_target"), F.sum("items").alias("_oi"),
+                 .agg(F.min(container).alias("_target"), F.count(container).alias("_owned"), F.sum("items").alias("_oi"),
                       F.sum("total_weight").alias("_ow")))
     joined = t.join(per_owner, owner, "left")
-    is_target = F.coalesce(F.col(container) == F.col("_target"), F.lit(False))
+    is_target = F.coalesce((F.col(container) == F.col("_target")) & (F.col("_owned") > 1), F.lit(False))
     return joined.select(
         container, is_target.alias("is_target"),
         F.when(is_target, F.col("_oi")).otherwise(F.col("items")).cast("bigint").alias("items"),

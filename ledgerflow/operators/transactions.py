@@ -21,11 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.json import json_integer, json_number, json_object, json_string
 from ledgerflow.functions.rows import one_per_key
 
-TXN_SCHEMA = ("merchantId string, transactionId string, amount double, "
-              "eventTimestampMs bigint, _corrupt string")
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"}
+TXN_SCHEMA = "merchantId: variant, transactionId: variant, amount: variant, eventTimestampMs: variant"
 
 #: Dead-letter classifications.
 SCHEMA_VALIDATION = "SCHEMA_VALIDATION"
@@ -54,19 +53,18 @@ def validate_schema(records: DataFrame) -> DataFrame:
     string is rejected) and eventTimestampMs a non-null integer.  Values are
     kept exactly as given.
     """
-    e = F.from_json(F.col("value").cast("string"), TXN_SCHEMA, JSON_OPTIONS)
-    df = records.withColumn("_e", e)
-    valid = F.coalesce(
-        F.col("_e").isNotNull() & F.col("_e._corrupt").isNull()
-        & F.col("_e.merchantId").isNotNull() & F.col("_e.transactionId").isNotNull()
-        & F.col("_e.amount").isNotNull() & F.col("_e.eventTimestampMs").isNotNull(),
-        F.lit(False))
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    df = (records.withColumn("_e", json_object(text, TXN_SCHEMA, allowNonNumericNumbers="false"))
+          .withColumn("_e", F.struct(json_string(F.col("_e.merchantId")).alias("merchant_id"),
+                                     json_string(F.col("_e.transactionId")).alias("transaction_id"),
+                                     json_number(F.col("_e.amount")).alias("amount"),
+                                     F.timestamp_millis(json_integer(F.col("_e.eventTimestampMs"))).alias("event_time"))))
+    fields = ["merchant_id", "transaction_id", "amount", "event_time"]
+    valid = F.lit(True)
+    for field in fields:
+        valid = valid & F.col(f"_e.{field}").isNotNull()
     return (df.withColumn("valid", valid)
-            .withColumn("merchant_id", F.when(valid, F.col("_e.merchantId")))
-            .withColumn("transaction_id", F.when(valid, F.col("_e.transactionId")))
-            .withColumn("amount", F.when(valid, F.col("_e.amount")))
-            .withColumn("event_time", F.when(valid, F.timestamp_millis(F.col("_e.eventTimestampMs"))))
-            .drop("_e"))
+            .withColumns({field: F.when(F.col("valid"), F.col(f"_e.{field}")) for field in fields}).drop("_e"))
 
 
 def _order_key() -> Column:

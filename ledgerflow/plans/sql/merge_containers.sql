@@ -5,6 +5,6 @@ WITH own AS (
 firsts AS (SELECT o_custkey, min(o_orderkey) AS target FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey),
 recv AS (SELECT f.target, sum(s.items) AS items, sum(s.w) AS w
          FROM own s JOIN firsts f ON s.o_custkey = f.o_custkey AND s.o_orderkey <> f.target GROUP BY f.target)
-SELECT own.o_orderkey, own.o_orderkey IN (SELECT target FROM firsts) AS is_target,
+SELECT own.o_orderkey, r.target IS NOT NULL AS is_target,
        (own.items + coalesce(r.items, 0))::BIGINT AS items, own.w + coalesce(r.w, 0.0) AS total_weight
 FROM own LEFT JOIN recv r ON own.o_orderkey = r.target

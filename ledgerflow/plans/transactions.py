@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import transactions as tr
 from ledgerflow.operators.sequences import first_gap
+from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
 
 
@@ -97,12 +98,14 @@ def publish_keyed(spark: SparkSession, base_dir: str, n: int = 12,
     """Output partition and produced count per merchant.
 
     Every record is assigned ``pmod(hash(merchant_id), n)``, so a merchant's
-    records share one partition whatever its share of the log; with
-    ``out_dir`` the records are written partitioned by ``out_partition``.
+    records share one partition whatever its share of the log.  The records
+    are written partitioned by ``out_partition`` to ``out_dir``, a folder that
+    doesn't exist yet; by default a new one in the shared work folder.
     """
     out = transaction_records(spark, base_dir).withColumn(
         "out_partition", F.pmod(F.hash("merchant_id"), F.lit(n)).cast("int"))
-    if out_dir:
-        (out.write.mode("overwrite").partitionBy("out_partition").parquet(out_dir))
-        out = spark.read.parquet(out_dir)
+    out_dir = out_dir or new_run_dir(spark, "published")
+    schema = out.schema
+    out.write.partitionBy("out_partition").parquet(out_dir)
+    out = spark.read.schema(schema).parquet(out_dir)
     return out.groupBy("merchant_id", "out_partition").agg(F.count(F.lit(1)).alias("records"))

@@ -20,20 +20,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.json import json_object
+
 COLUMNAR, NESTED = "columnar", "nested"
 #: Provider names (trimmed, lower case) of the two payload shapes.
 PROVIDER_SHAPES = {"marketdata": COLUMNAR, "polygon": NESTED}
 #: Accepted HTTP statuses per shape.
 ACCEPTED = {COLUMNAR: [200, 203], NESTED: [200]}
 
-PROBE_SCHEMA = "s string, errmsg string, status string, error string, _corrupt string"
+PROBE_SCHEMA = "s: string, errmsg: string, status: string, error: string"
 COLUMNAR_SCHEMA = ("s string, errmsg string, prevClose array<double>, last array<double>, "
                    "optionSymbol array<string>, strike array<double>, "
                    "openInterest array<string>, volume array<string>")
 NESTED_SCHEMA = ("status string, error string, next_url string, results array<struct<"
                  "details: struct<ticker: string, strike_price: double>, open_interest: string, "
                  "day: struct<volume: string, close: double>, v: string, c: double>>")
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 CONTRACT_COLUMNS = ["ticker", "expiry", "pos", "symbol", "strike", "open_interest",
                     "volume", "last_price"]
@@ -64,9 +65,9 @@ def triage(responses: DataFrame) -> DataFrame:
     or that reports an error -> ``api_error``; columnar ``no_data`` ->
     ``no_data``; else ``ok``.
     """
-    probe = F.from_json(F.col("body"), PROBE_SCHEMA, JSON_OPTIONS)
+    probe = json_object(F.col("body"), PROBE_SCHEMA)
     df = responses.withColumn("shape", shape_of(F.col("provider"))).withColumn("_p", probe)
-    is_object = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
+    is_object = F.col("_p").isNotNull()
     st = F.col("http_status")
     columnar = F.col("shape") == COLUMNAR
     nested = F.col("shape") == NESTED
@@ -94,6 +95,11 @@ def failures(triaged: DataFrame) -> DataFrame:
         "response_id", "provider", "endpoint", "ticker", "http_status", "outcome", "message")
 
 
+def open_interest(value: Column) -> Column:
+    """A whole number that fits the column, else 0."""
+    return F.coalesce(whole_count(value).try_cast("int"), F.lit(0)).alias("open_interest")
+
+
 # --- chains --------------------------------------------------------------------
 
 def chain_columnar(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +126,7 @@ def chain_columnar(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
     contracts = rows.select(
         "response_id", "ticker", "expiry", i.cast("int").alias("pos"), "symbol",
         F.get(F.col("_b.strike"), i).alias("strike"),
-        whole_count(F.get(F.col("_b.openInterest"), i)).cast("int").alias("open_interest"),
+        open_interest(F.get(F.col("_b.openInterest"), i)),
         whole_count(F.get(F.col("_b.volume"), i)).alias("volume"),
         F.coalesce(F.get(F.col("_b.last"), i), F.lit(0.0)).alias("last_price"))
     return contracts, errors
@@ -182,7 +188,7 @@ def chain_nested(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("first_pos") + F.col("i")).cast("int").alias("pos"),
         F.coalesce(F.col("r.details.ticker"), F.lit("?")).alias("symbol"),
         F.coalesce(F.col("r.details.strike_price"), F.lit(0.0)).alias("strike"),
-        whole_count(F.col("r.open_interest")).cast("int").alias("open_interest"),
+        open_interest(F.col("r.open_interest")),
         whole_count(F.col("r.day.volume")).alias("volume"),
         F.coalesce(F.col("r.day.close"), F.lit(0.0)).alias("last_price"))
     return contracts, errors

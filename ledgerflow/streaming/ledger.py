@@ -5,8 +5,9 @@ The ledger is one global running state (balance, login count, last
 per batch: batch ``n`` starts from the row of the latest earlier batch, so
 a re-run or restarted batch continues from exactly the stored state, never
 from zero.  Within a batch, running values use the bucketed running sum of
-:func:`ledgerflow.operators.ledger.running_totals`; events at or below the
-last handled ``seq`` are copies and are dropped.
+:func:`ledgerflow.operators.ledger.running_totals`.  Of events at or below the
+last handled ``seq``, copies are dropped; the others came too late for their
+place in the order and are kept in a table of late events.
 """
 
 from __future__ import annotations
@@ -52,8 +53,12 @@ def run_ledger_stream(spark: SparkSession, source_dir: str, run_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = read_sink(spark, state_path, STATE_SCHEMA, upto_batch=batch_id - 1, keep_batch=True)
         prev = stored.orderBy(F.col(BATCH_COL).desc()).limit(1).collect()
-        total0, logins0, last_seq = (prev[0][0], prev[0][1], prev[0][2]) if prev else (0, 0, -1)
-        events = lg.distinct_events(batch.where(F.col("seq") > F.lit(last_seq)))
+        total0, logins0, last_seq = (prev[0][0], prev[0][1], prev[0][2]) if prev else (0, 0, None)
+        in_order = F.lit(True) if last_seq is None else F.col("seq") > F.lit(last_seq)
+        handled = read_sink(spark, f"{run_dir}/output", OUTPUT_SCHEMA, upto_batch=batch_id - 1).select("seq")
+        write_batch(lg.distinct_events(batch.where(~in_order)).select(*batch.columns).join(handled, "seq", "left_anti"),
+                    f"{run_dir}/late", batch_id)
+        events = lg.distinct_events(batch.where(in_order))
         applied = reg.apply(events).persist()
         if on_unknown == "error":
             bad = applied.where(~F.col("registered")).orderBy("seq").limit(1).collect()
@@ -67,7 +72,7 @@ def run_ledger_stream(spark: SparkSession, source_dir: str, run_dir: str,
             (F.lit(total0).cast(lg.MONEY) + F.coalesce("b", F.lit(0).cast(lg.MONEY)))
             .cast(lg.MONEY).alias("running_total"),
             (F.lit(int(logins0)) + F.coalesce("l", F.lit(0).cast("bigint"))).alias("login_count"),
-            F.coalesce("s", F.lit(int(last_seq)).cast("bigint")).alias("last_seq"))
+            F.coalesce("s", F.lit(last_seq).cast("bigint")).alias("last_seq"))
         write_batch(state, state_path, batch_id)
         applied.unpersist()
 
@@ -80,3 +85,9 @@ def run_ledger_stream(spark: SparkSession, source_dir: str, run_dir: str,
 
 def output(spark: SparkSession, run_dir: str) -> DataFrame:
     return read_sink(spark, f"{run_dir}/output", OUTPUT_SCHEMA)
+
+
+def late_events(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Events that arrived after a later ``seq`` had been handled; they are
+    not in the balance."""
+    return read_sink(spark, f"{run_dir}/late", EVENT_SCHEMA)
