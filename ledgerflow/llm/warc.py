@@ -216,8 +216,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
         if file is not None:
             file.close()
 
-    # Entries of one file meet in one task, in the order of the file.
-    by_file = index.select("file", "offset", "size").repartition("file").sortWithinPartitions("file", "offset")
+    # Entries of one file meet in one task, in the order of the file.  They are small and what they
+    # stand for is not, so the number of files sets the number of tasks.
+    files = index.select("file").distinct().count()
+    by_file = index.select("file", "offset", "size").repartition(max(files, 1), "file").sortWithinPartitions("file", "offset")
     return by_file.mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, "
                                     "payload_bytes bigint, payload_digest string, payload binary")
 
