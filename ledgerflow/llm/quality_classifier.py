@@ -58,6 +58,19 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def gradients(thresholds: np.ndarray, scores: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the likelihood of the grades rises with each score, and on average with each threshold."""
+    cumulative = np.zeros((len(scores), len(thresholds) + 2))
+    cumulative[:, 1:-1] = sigmoid(thresholds[None, :] - scores[:, None])
+    cumulative[:, -1] = 1
+    at = np.arange(len(scores))
+    low, high = cumulative[at, grades], cumulative[at, grades + 1]
+    chance = np.maximum(high - low, 0.05)
+    moves = (np.bincount(grades + 1, high * (1 - high) / chance, len(thresholds) + 2)
+             - np.bincount(grades, low * (1 - low) / chance, len(thresholds) + 2))
+    return low + high - 1, moves[1:-1] / len(scores)
+
+
 def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int = 12, rate: float = 0.3,
         share: float = 0.3, batch: int = 64, seed: int = 7) -> OrdinalModel:
     """Penalised maximum likelihood by follow-the-leader gradient steps.
@@ -84,22 +97,19 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int =
             heard = rng.random(len(owner)) < share
             owner, features = owner[heard], np.concatenate([rows[k] for k in part])[heard]
             score = np.bincount(owner, weights[features] * rarity[features], len(part))
-            cumulative = np.zeros((len(part), n_grades + 1))
-            cumulative[:, 1:-1] = sigmoid(thresholds[None, :] - score[:, None])
-            cumulative[:, -1] = 1
-            grade, at = grades[part], np.arange(len(part))
-            low, high = cumulative[at, grade], cumulative[at, grade + 1]
+            slopes, moves = gradients(thresholds, score, grades[part])
             used, place = np.unique(features, return_inverse=True)
-            slope = np.bincount(place, (low + high - 1)[owner] * rarity[features], len(used))
+            slope = np.bincount(place, slopes[owner] * rarity[features], len(used))
             before, seen[used] = np.sqrt(seen[used]), seen[used] + slope ** 2
             total[used] += slope + (np.sqrt(seen[used]) - before) / rate * weights[used]
             weights[used] = np.minimum(total[used] + evidence, 0) * rate / (1 + np.sqrt(seen[used]))
-            chance = np.maximum(high - low, 0.05)
-            moves = np.zeros(n_grades + 1)
-            np.add.at(moves, grade + 1, high * (1 - high) / chance)
-            np.add.at(moves, grade, -low * (1 - low) / chance)
-            thresholds = np.maximum.accumulate(thresholds + rate * moves[1:-1] / len(part))
-    return OrdinalModel((weights * rarity).astype(np.float32), thresholds)
+            thresholds = np.maximum.accumulate(thresholds + rate * moves)
+    model = OrdinalModel((weights * rarity).astype(np.float32), thresholds)
+    # The thresholds belong to texts heard in part; fit them again to whole ones.
+    scores = model.scores(rows)
+    for _ in range(500 if len(rows) else 0):
+        model.thresholds = np.maximum.accumulate(model.thresholds + gradients(model.thresholds, scores, grades)[1])
+    return model
 
 
 def sample_labels(labels: DataFrame, key: str, most: int) -> DataFrame:

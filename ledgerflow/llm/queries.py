@@ -14,7 +14,7 @@ from ledgerflow.llm import token_counts, token_store, warc
 from ledgerflow.session import new_run_dir
 
 #: The lowest probability of the best grade at which a document is selected.
-LEAST_CHANCE = 0.4
+LEAST_CHANCE = 0.8
 
 #: The pages carry no capture time; their archives say when the table was made.
 PAGES_CAPTURED = datetime(2024, 1, 1)
