@@ -3,8 +3,8 @@
 Merging can never join two neighbouring bytes that stand side by side in no
 vocabulary token.  Wherever such a pair occurs, a token boundary is certain,
 so the text may be cut there and each fragment encoded on its own.  Almost
-every word start is such a place, so fragments repeat all over a corpus and
-each task merges a fragment once and afterwards copies its ids.
+every word start is such a place, so fragments repeat all over a corpus:
+a task encodes the different ones and puts their ids together again.
 
 The tokens equal those of the ``tokenizers`` library for the same file.
 """
@@ -15,10 +15,11 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: How byte-level BPE splits a text into words before it merges bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: One word of Latin letters in UTF-8, which :data:`WORDS` leaves whole.
-PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+#: ASCII letters, and the byte that begins À to ÿ in UTF-8 (× and ÷ among them are no letters).
+PLAIN_LETTER = np.isin(np.arange(256), [*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 0xC3])
 
 #: Words of so many bytes are merged in parts.
 LONG_WORD = 32
@@ -54,6 +55,10 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+#: Characters of text that are encoded together.
+BLOCK_CHARS = 1 << 23
+
+
 class Memo(dict):
     """Values worked out by ``make`` when first asked for."""
 
@@ -65,6 +70,49 @@ class Memo(dict):
         return value
 
 
+class WordMerger:
+    """Merges many short words at once, each by the lowest ranked pair it has
+    left, the first one of equal pairs."""
+
+    def __init__(self, vocab: dict[str, int], merges: list, alphabet: dict[str, int]):
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        self.size = max(vocab.values(), default=0) + 2
+        self.none = len(pairs)
+        keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs] + [self.size ** 2], np.int64)
+        self.rank = np.argsort(keys, kind="stable")
+        self.keys = keys[self.rank]
+        self.product = np.array([vocab[a + b] for a, b in pairs] + [0], np.uint32)
+        self.first = np.zeros(256, np.uint32)
+        for letter, byte in alphabet.items():
+            self.first[byte] = vocab.get(letter, self.size - 1)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left.astype(np.int64) * self.size + right
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.rank[at], self.none)
+
+    def merge(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For words of one length, given as a row of bytes each: the numbers
+        of words that end up with as many tokens, and those tokens."""
+        tokens, numbers = self.first[words], np.arange(len(words))
+        ranks = self.ranks(tokens[:, :-1], tokens[:, 1:])
+        while ranks.size:
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(ranks)), at]
+            done = best == self.none
+            yield numbers[done], tokens[done]
+            numbers, tokens, ranks, at, best = (part[~done] for part in (numbers, tokens, ranks, at, best))
+            # The product takes the place of its pair; what follows moves up by one.
+            places = np.arange(tokens.shape[1] - 1)
+            tokens = np.where(places <= at[:, None], tokens[:, :-1], tokens[:, 1:])
+            tokens[np.arange(len(at)), at] = self.product[best]
+            ranks = np.where(places[:-1] < at[:, None], ranks[:, :-1], ranks[:, 1:])
+            for side in (at - 1, at):
+                near = np.flatnonzero((side >= 0) & (side < ranks.shape[1]))
+                ranks[near, side[near]] = self.ranks(tokens[near, side[near]], tokens[near, side[near] + 1])
+        yield numbers, tokens
+
+
 class ForcedBoundaryBpe:
     """Encoder and decoder of one byte-level BPE vocabulary.
 
@@ -84,9 +132,9 @@ class ForcedBoundaryBpe:
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in added}
+        self.added = {token["content"].encode(): array("I", [token["id"]]).tobytes() for token in added}
         longest_first = sorted(self.added, key=len, reverse=True)
-        self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
+        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first)))
         self.alphabet = byte_alphabet()
         self.token_bytes = self._token_bytes(parts["model"]["vocab"], added)
         self.forced = self._forced_pairs()
@@ -95,6 +143,9 @@ class ForcedBoundaryBpe:
         self.model = self.library.model
         self.cached_fragments = cached_fragments
         self.fragments = Memo(self._encode_fragment)
+        plain = not any(parts["model"].get(name) for name in ("ignore_merges", "dropout", "continuing_subword_prefix",
+                                                              "end_of_word_suffix"))
+        self.merger = WordMerger(parts["model"]["vocab"], parts["model"]["merges"], self.alphabet) if plain else None
 
     def _token_bytes(self, vocab: dict[str, int], added: list[dict]) -> list[bytes]:
         table = [b""] * (1 + max([*vocab.values(), *(token["id"] for token in added)]))
@@ -129,25 +180,87 @@ class ForcedBoundaryBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, as ``uint32``."""
-        if not any(token in text for token in self.added):
-            return np.frombuffer(self._encode_plain(text), np.uint32)
-        parts = [self.added[part] if part in self.added else self._encode_plain(part)
-                 for part in self.added_pattern.split(text)]
-        return np.frombuffer(b"".join(parts), np.uint32)
-
-    def _encode_plain(self, text: str) -> bytes:
-        data = text.encode()
-        codes = np.frombuffer(data, np.uint8)
-        pairs = codes[:-1].astype(np.uint16) << 8 | codes[1:]
-        cuts = [0, *(np.flatnonzero(self.between_words[pairs]) + 1).tolist(), len(data)]
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn.  Texts are taken in blocks: each
+        different fragment of a block is encoded once, short words all at the
+        same time."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size > BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, texts: list[str]) -> Iterator[np.ndarray]:
+        data = [text.encode() for text in texts]
+        begins = np.cumsum([0, *map(len, data)])
+        codes = np.frombuffer(b"".join(data), np.uint8)
+        cut = np.ones(len(codes) + 1, bool)
+        cut[1:-1] = self.between_words[codes[:-1].astype(np.uint16) << 8 | codes[1:]]
+        cut[begins] = True
+        for begin, text in zip(begins.tolist(), data):
+            if any(token in text for token in self.added):
+                for a, b in (found.span() for found in self.added_pattern.finditer(text)):
+                    cut[begin + a + 1:begin + b] = False
+                    cut[[begin + a, begin + b]] = True
+        cuts = np.flatnonzero(cut)
+        fragments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1,
+                                                     [None, pa.py_buffer(cuts), pa.py_buffer(codes)]).dictionary_encode()
+        ids, first, count = self._encode_fragments(fragments.dictionary)
+        which = fragments.indices.to_numpy()
+        ends = np.cumsum(count[which])
+        starts = ends - count[which]
+        ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[which] - starts, count[which])]
+        bounds = np.append(starts, len(ids))[np.searchsorted(cuts, begins)]
+        for a, b in zip(bounds, bounds[1:]):
+            yield ids[a:b]
+
+    def _encode_fragments(self, fragments: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids in one array, with the place of the first and the number of
+        ids by fragment."""
+        data = np.frombuffer(b"".join(fragments.to_pylist()), np.uint8)
+        size = pa.compute.binary_length(fragments).to_numpy()
+        begin = np.cumsum(size) - size
+        plain = self._plain_words(data, begin, size)
+        numbers, pieces = [], []
+        for length in np.unique(size[plain]):
+            alike = np.flatnonzero(plain & (size == length))
+            for part, tokens in self.merger.merge(data[begin[alike][:, None] + np.arange(length)]):
+                numbers.append(alike[part])
+                pieces.append(tokens)
+        first, count = np.zeros((2, len(size)), np.int64)
+        at = 0
+        for part, tokens in zip(numbers, pieces):
+            first[part] = at + np.arange(len(part)) * tokens.shape[1]
+            count[part] = tokens.shape[1]
+            at += tokens.size
+        others = np.flatnonzero(~plain)
         if len(self.fragments) > self.cached_fragments:
             self.fragments.clear()
-        return b"".join(map(self.fragments.__getitem__, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [self.fragments[part] for part in fragments.take(pa.array(others)).to_pylist()]
+        count[others] = [len(ids) // 4 for ids in rest]
+        first[others] = at + np.cumsum(count[others]) - count[others]
+        return np.concatenate([*(tokens.ravel() for tokens in pieces), np.frombuffer(b"".join(rest), np.uint32)]), first, count
+
+    def _plain_words(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Which fragments are one short word of Latin letters, perhaps after
+        a space: :data:`WORDS` leaves those whole."""
+        if self.merger is None or not len(data):
+            return np.zeros(len(size), bool)
+        lead = np.concatenate([[0], data[:-1]]) == 0xC3
+        letter = PLAIN_LETTER[data] | lead & (data != 0x97) & (data != 0xB7)
+        letter[begin[(data[begin] == 0x20) & (size > 1)]] = True
+        return np.logical_and.reduceat(letter, begin) & (size < LONG_WORD)
 
     def _encode_fragment(self, fragment: bytes) -> bytes:
+        if fragment in self.added:
+            return self.added[fragment]
         ids = array("I")
-        words = [fragment] if PLAIN_WORD.fullmatch(fragment) else map(str.encode, WORDS.findall(fragment.decode()))
-        for word in words:
+        for word in map(str.encode, WORDS.findall(fragment.decode())):
             for part in self._parts(word):
                 letters = part.decode("latin-1").translate(self.letters)
                 ids.extend([token.id for token in self.model.tokenize(letters)])
@@ -174,7 +287,7 @@ def token_ids(text: Column, spec: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = ForcedBoundaryBpe(spec)
         for batch in batches:
-            rows = [coder.encode(text.as_py() or "") for text in batch]
+            rows = list(coder.encode_all(text.as_py() or "" for text in batch))
             offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.uint32), *rows]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))

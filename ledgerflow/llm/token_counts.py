@@ -20,7 +20,7 @@ def token_count(text: Column, spec: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = ForcedBoundaryBpe(spec)
         for batch in batches:
-            yield pa.array([len(coder.encode(text.as_py() or "")) for text in batch], pa.int64())
+            yield pa.array([len(ids) for ids in coder.encode_all(text.as_py() or "" for text in batch)], pa.int64())
 
     return count(text)
 

@@ -48,7 +48,7 @@ class TokenStore:
 
 def train_dictionary(texts: list[str], coder: ForcedBoundaryBpe, width: int) -> bytes:
     """A dictionary from sample documents; too few for training are used as they are."""
-    samples = [coder.encode(text).astype(f"<u{width}").tobytes() for text in texts]
+    samples = [ids.astype(f"<u{width}").tobytes() for ids in coder.encode_all(texts)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -79,11 +79,12 @@ def write_tokens(docs: DataFrame, spec: str, folder: str, key: str = "doc_id", t
         packer = zstandard.ZstdCompressor(dict_data=shared)
         keys, sizes, counts = [], [], []
         for batch in batches:
-            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+            texts = (text.as_py() for text in batch["text"])
+            for key, ids in zip(batch["key"].to_pylist(), coder.encode_all(texts)):
                 if file is None:
                     name, file = create(folder, ".tokens")
                     file.write(MAGIC + hashlib.sha256(dictionary).digest())
-                ids = np.append(coder.encode(text.as_py()), end).astype(f"<u{width}")
+                ids = np.append(ids, end).astype(f"<u{width}")
                 frame = packer.compress(ids.tobytes())
                 file.write(frame)
                 keys.append(key)
