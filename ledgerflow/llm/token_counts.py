@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import ForcedBoundaryBpe
+from ledgerflow.llm.components import stored
+from ledgerflow.session import new_run_dir
 
 #: Lengths that are summed together first, so that no step orders all of them at once.
 LENGTHS = 1024
@@ -39,8 +41,11 @@ def context_limits(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
     Documents meet only as counts per length.  Use :func:`at_limits` for limits
     between two lengths.
     """
-    histogram = (docs.select(token_count(F.col(text), spec).alias("context_limit"))
-                 .groupBy("context_limit").agg(F.count("*").alias("documents"))
+    # Both the spans and the lengths are taken from the histogram; stored, it is counted once.
+    counted = stored(docs.select(token_count(F.col(text), spec).alias("context_limit"))
+                     .groupBy("context_limit").agg(F.count("*").alias("documents")),
+                     new_run_dir(docs.sparkSession, "lengths"))
+    histogram = (counted
                  .withColumn("span", F.floor(F.col("context_limit") / LENGTHS))
                  .withColumn("tokens", F.col("context_limit") * F.col("documents")))
     spans = histogram.groupBy("span").agg(F.sum("documents").alias("span_documents"), F.sum("tokens").alias("span_tokens"))
