@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import bpe, decontamination, quality_classifier, quality_rules, simhash
 from ledgerflow.llm.components import stored
-from ledgerflow.llm.queries import LEAST_CHANCE, grades, table
+from ledgerflow.llm.queries import LEAST_ODDS, grades, table
 from ledgerflow.session import new_run_dir
 
 
@@ -19,10 +19,10 @@ def follow_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def select_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are unlikely to have the best grade."""
+    """Drop documents whose flaws make a good grade much less likely."""
     model = quality_classifier.train(docs, grades(table(spark, sf_dir, "labels")))
     return (quality_classifier.grade_texts(docs, model, out="_rating")
-            .where(f"_rating.reaches[1] >= {LEAST_CHANCE}").select(docs.columns))
+            .where(f"_rating.relative_odds >= {LEAST_ODDS}").select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -140,19 +140,24 @@ def train(docs: DataFrame, grades: DataFrame, n_grades: int = 3, key: str = "doc
 
 
 def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text", out: str = "rating") -> DataFrame:
-    """Add the struct ``out``: ``expected`` grade, and ``reaches`` with the
-    probability of at least grade 1, 2 and so on.
+    """Add the struct ``out``: ``expected`` grade, ``reaches`` with the
+    probability of at least grade 1, 2 and so on, and ``relative_odds``.
+
+    The last are the odds of a good grade as a share of those of a text
+    without known flaws, the same share for every grade.  Unlike ``reaches``
+    they don't depend on how many of the rated texts were good, so they can
+    be held against a fixed limit; a model without any rating gives 1.
 
     Every row stays with its columns; one named ``out`` is replaced.  A null
     or empty text shows no flaw and is rated like any text without one.
     """
-    @F.arrow_udf("struct<expected: double, reaches: array<double>>")
+    @F.arrow_udf("struct<expected: double, reaches: array<double>, relative_odds: double>")
     def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             scores = model.scores([text_features(row.as_py() or "") for row in batch])
             reaches = 1 - model.at_most(scores)
             yield pa.StructArray.from_arrays(
-                [pa.array(reaches.sum(axis=1)), pa.array(list(reaches), pa.list_(pa.float64()))],
-                ["expected", "reaches"])
+                [pa.array(reaches.sum(axis=1)), pa.array(list(reaches), pa.list_(pa.float64())), pa.array(np.exp(scores))],
+                ["expected", "reaches", "relative_odds"])
 
     return docs.withColumn(out, rate(F.col(text)))

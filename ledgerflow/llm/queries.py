@@ -13,8 +13,9 @@ from ledgerflow.llm import bpe, decontamination, licenses, quality_classifier, q
 from ledgerflow.llm import token_counts, token_store, warc
 from ledgerflow.session import new_run_dir
 
-#: The lowest probability of the best grade at which a document is selected.
-LEAST_CHANCE = 0.8
+#: A document is selected when its odds of a good grade are at least this share
+#: of those of a text without known flaws.
+LEAST_ODDS = 0.1
 
 #: The pages carry no capture time; their archives say when the table was made.
 PAGES_CAPTURED = datetime(2024, 1, 1)
@@ -52,13 +53,13 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's expected grade, its chance of the best grade, and
-    whether that chance selects it."""
+    whether its flaws leave it selected."""
     docs = table(spark, base_dir, "documents")
     model = quality_classifier.train(docs, grades(table(spark, base_dir, "labels")))
     rated = quality_classifier.grade_texts(docs.select("doc_id", "text"), model)
     return rated.select("doc_id", F.col("rating.expected").alias("expected_grade"),
                         F.col("rating.reaches")[1].alias("good_chance"),
-                        (F.col("rating.reaches")[1] >= LEAST_CHANCE).alias("kept"))
+                        (F.col("rating.relative_odds") >= LEAST_ODDS).alias("kept"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
