@@ -1,23 +1,23 @@
-"""Find licence notices in texts by conditional compression.
+"""Find licence notices in texts by their wording.
 
-A block of text that repeats a notice costs almost nothing to compress once
-the compressor knows that notice.  Each block with a licence word is therefore
-compressed with every template as dictionary; the templates are ranked by the
-bytes they save, and the best one whose wording the block really has wins.
+The words of a text with a licence word are compared with every template,
+wherever its lines break.  Each passage that has a template's wording is a
+notice; how much the template helps to compress it decides between templates
+that fit the same passage equally well.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.decontamination import passage_distance
-
 #: Notices of common licences, as their authors word them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -36,73 +36,108 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
-#: A line with one of these may begin a notice.
-CUE = re.compile(r"licen[cs]e|copyright|public domain|permission is|redistribution and|\bCC BY\b", re.IGNORECASE)
+#: Every notice has one of these; its words may stand on two lines.
+CUE = re.compile(r"licen[cs]e|copyright|public[^\w.!?]+domain|permission[^\w.!?]+is|redistribution[^\w.!?]+and"
+                 r"|\bCC[^\w.!?]+BY\b", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+")
 
 
+def nearest_passage(notice: str, text: str) -> tuple[int, int, int]:
+    """The fewest edits between a notice and any passage of ``text``, and
+    where that passage begins and ends."""
+    row = [(0, -at) for at in range(len(text) + 1)]
+    for k, word in enumerate(notice, 1):
+        above, row = row, [(k, 0)]
+        for at, other in enumerate(text, 1):
+            row.append(min((above[at][0] + 1, above[at][1]), (row[-1][0] + 1, row[-1][1]),
+                           (above[at - 1][0] + (word != other), above[at - 1][1])))
+    edits, begin, end = min((*cell, at) for at, cell in enumerate(row))
+    return edits, -begin, end
+
+
 class LicenseScan:
     """``most_edits`` is the share of a notice's words that may differ: short
     notices have to be exact, as one word there names another licence."""
 
     def __init__(self, templates: dict[str, str], most_edits: float = 0.05, level: int = 3):
         self.plain = zstandard.ZstdCompressor(level=level)
+        self.most_edits = most_edits
+        #: One character for each word of the templates, so that searching for words is searching in a string.
+        self.letters: dict[str, str] = {}
         self.templates = []
         for name, text in templates.items():
             known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.templates.append((name, zstandard.ZstdCompressor(level=level, dict_data=known), WORD.findall(text.lower())))
-        self.longest = max((len(words) for *_, words in self.templates), default=0)
-        self.most_edits = most_edits
-
-    def scan(self, text: str) -> list[tuple[int, str | None, int, int]]:
-        """By line with a cue: its number from 0, the licence or None for an
-        unknown notice, the bytes saved and the words that differ."""
+            notice = "".join(self.letters.setdefault(word, chr(len(self.letters) + 1)) for word in WORD.findall(text.lower()))
+            if notice:
+                self.templates.append((name, zstandard.ZstdCompressor(level=level, dict_data=known), notice))
+
+    def scan(self, text: str) -> list[tuple[int, str | None, int, int, int]]:
+        """By notice: the line from 0 in which it begins, the licence, the
+        bytes saved, the words that differ and the character at which it
+        begins.  A line with a licence word outside of these notices has an
+        unknown one, with None as licence."""
         if not CUE.search(text):
             return []
-        lines, found = text.split("\n"), []
-        for at, line in enumerate(lines):
-            if CUE.search(line):
-                found.append((at, *self.best(self.block(lines, at))))
-        return found
-
-    def block(self, lines: list[str], at: int) -> str:
-        """A line, and the next ones as far as the longest notice may reach."""
-        taken, words = [], 0
-        while at < len(lines) and (not taken or words < 2 * self.longest):
-            taken.append(lines[at])
-            words += len(WORD.findall(lines[at]))
-            at += 1
-        return "\n".join(taken)
-
-    def best(self, block: str) -> tuple[str | None, int, int]:
-        data = block.encode()
-        size = len(self.plain.compress(data))
-        ranked = sorted(((size - len(packer.compress(data)), name, words) for name, packer, words in self.templates),
-                        key=lambda row: (-row[0], row[1]))
-        codes: dict[str, int] = {}
-        text = np.array([codes.setdefault(word, len(codes)) for word in WORD.findall(block.lower())])
-        for saved, name, words in ranked:
-            edits = passage_distance(np.array([codes.get(word, -1) for word in words]), text)
-            if edits <= self.most_edits * len(words):
-                return name, saved, edits
-        return None, 0, 0
+        spans = [word.span() for word in WORD.finditer(text)]
+        words = "".join(self.letters.get(text[start:end].lower(), "\0") for start, end in spans)
+        fits = []
+        for name, packer, notice in self.templates:
+            for edits, begin, end in self.places(notice, words):
+                passage = text[spans[begin][0]:spans[end - 1][1]].encode()
+                saved = len(self.plain.compress(passage)) - len(packer.compress(passage))
+                fits.append((edits, begin - end, -saved, name, begin, end))
+        breaks = [end.start() for end in re.finditer("\n", text)]
+        taken, found = bytearray(len(words)), []
+        for edits, _, lost, name, begin, end in sorted(fits):
+            # Words inside a better fit are no notice of their own.
+            if taken.find(0, begin, end) < 0 or edits and taken.find(1, begin, end) >= 0:
+                continue
+            taken[begin:end] = b"\1" * (end - begin)
+            start = spans[begin][0]
+            found.append((bisect_left(breaks, start), name, -lost, edits, start))
+        starts, unknown = [start for start, _ in spans], {}
+        for cue in CUE.finditer(text):
+            if not taken[bisect_right(starts, cue.start()) - 1]:
+                unknown.setdefault(bisect_left(breaks, cue.start()), cue.start())
+        return sorted(found + [(line, None, 0, 0, start) for line, start in unknown.items()], key=lambda row: row[-1])
+
+    def places(self, notice: str, words: str) -> Iterator[tuple[int, int, int]]:
+        """Edits, begin and end of every passage with the wording of ``notice``.
+
+        Of one part more than the edits allowed, at least one is unchanged."""
+        allowed = int(self.most_edits * len(notice))
+        begins = set()
+        for low, high in pairwise(len(notice) * k // (allowed + 1) for k in range(allowed + 2)):
+            at = words.find(notice[low:high])
+            while at >= 0:
+                begins.add(at - low)
+                at = words.find(notice[low:high], at + 1)
+        for at in begins:
+            if words.startswith(notice, max(at, 0)):
+                yield 0, max(at, 0), max(at, 0) + len(notice)
+            elif allowed:
+                first = max(at - allowed, 0)
+                edits, begin, end = nearest_passage(notice, words[first:at + len(notice) + allowed])
+                if edits <= allowed:
+                    yield edits, first + begin, first + end
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per line with a licence word: ``key``, ``line`` (from 0),
-    ``license`` (null for a notice that no template words), ``bytes_saved``
-    and ``edits``.
-
-    Whole texts are read; null and empty ones have no lines.  Repeated rows
-    repeat their notices.  Columns other than the key and text are not read.
-    No shuffle: each task scans the rows it reads.
+    """One row per licence notice: ``key``, ``line`` (from 0) in which it
+    begins, ``license``, ``bytes_saved``, ``edits`` and ``start``, the
+    character of the text (from 0) at which it begins.
+
+    A line with a licence word that belongs to no known notice has one row
+    with a null ``license``.  Whole texts are read; null and empty ones have
+    no notices.  Repeated rows repeat theirs.  Columns other than the key and
+    text are not read.  No shuffle: each task scans the rows it reads.
     """
-    @F.arrow_udf("array<struct<line: int, license: string, bytes_saved: int, edits: int>>")
+    @F.arrow_udf("array<struct<line: int, license: string, bytes_saved: int, edits: int, start: int>>")
     def scan(texts: pa.Array) -> pa.Array:
         scanner = LicenseScan(templates)
-        names = ("line", "license", "bytes_saved", "edits")
+        names = ("line", "license", "bytes_saved", "edits", "start")
         kind = pa.list_(pa.struct([("line", pa.int32()), ("license", pa.string()), ("bytes_saved", pa.int32()),
-                                   ("edits", pa.int32())]))
+                                   ("edits", pa.int32()), ("start", pa.int32())]))
         return pa.array([[dict(zip(names, row)) for row in scanner.scan(text.as_py() or "")] for text in texts], kind)
 
     return (docs.select(F.col(key).alias("key"), F.explode(scan(F.col(text))).alias("notice"))

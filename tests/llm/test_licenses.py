@@ -19,6 +19,16 @@ def test_one_word_makes_another_licence():
     assert scanner.scan("No such word here") == []
 
 
+def test_notices_close_together_are_all_found():
+    scanner = LicenseScan(TEMPLATES)
+    mit, gpl = TEMPLATES["MIT"], TEMPLATES["GPL-3.0"]
+    found = lambda text: [(row[0], row[1], row[4]) for row in scanner.scan(text)]
+    assert found(f"{mit}.\n{gpl}.") == [(0, "MIT", 0), (1, "GPL-3.0", len(mit) + 2)]
+    assert found(f"{gpl}, or {mit}, or {mit}") == [(0, "GPL-3.0", 0), (0, "MIT", len(gpl) + 5), (0, "MIT", len(gpl + mit) + 10)]
+    long = f"{mit} " + "word " * 3000
+    assert [row[1] for row in scanner.scan(long + f"{gpl} " + long + "Another licence")] == ["MIT", "GPL-3.0", "MIT", None]
+
+
 def test_rows(spark):
     rows = [(1, "a\nReleased under the MIT License.\nb", 9), (2, None, 9), (3, "", 9), (1, "a\nReleased under the MIT License.\nb", 9),
             (None, "x " * 50_000 + "\nAll rights and copyright reserved", 9)]
