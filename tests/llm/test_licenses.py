@@ -29,6 +29,15 @@ def test_notices_close_together_are_all_found():
     assert [row[1] for row in scanner.scan(long + f"{gpl} " + long + "Another licence")] == ["MIT", "GPL-3.0", "MIT", None]
 
 
+def test_lines_may_break_at_any_word():
+    scanner = LicenseScan(TEMPLATES)
+    for name, notice in TEMPLATES.items():
+        words = notice.split(" ")
+        for k in range(1, len(words)):
+            text = "Before.\n" + " ".join(words[:k]) + "\n# " + " ".join(words[k:]) + "\nAfter."
+            assert [row[:2] for row in scanner.scan(text)] == [(1, name)], text
+
+
 def test_rows(spark):
     rows = [(1, "a\nReleased under the MIT License.\nb", 9), (2, None, 9), (3, "", 9), (1, "a\nReleased under the MIT License.\nb", 9),
             (None, "x " * 50_000 + "\nAll rights and copyright reserved", 9)]
