@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices of common licences, as their authors word them.
+#: Short notices of common licences.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -36,6 +36,31 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: What the Free Software Foundation and Creative Commons ask authors to write, and common variants.
+GNU_NOTICES = ["GNU {0} as published by the Free Software Foundation, either version {1} of the License",
+               "GNU {0} as published by the Free Software Foundation, either version {1}",
+               "GNU {0} as published by the Free Software Foundation, version {1} of the License",
+               "GNU {0} as published by the Free Software Foundation, version {1}",
+               "under the terms of the GNU {0}, version {1}",
+               "under the terms of version {1} of the GNU {0}"]
+CC_NOTICES = ["licensed under a Creative Commons {0} 4.0 International License",
+              "licensed under the Creative Commons {0} 4.0 International License",
+              "licensed under Creative Commons {0} 4.0 International"]
+NOTICES = {
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'],
+    "CC-BY-4.0": [notice.format("Attribution") for notice in CC_NOTICES],
+    "CC-BY-NC-4.0": [notice.format("Attribution-NonCommercial") for notice in CC_NOTICES],
+    "CC-BY-SA-4.0": [notice.format("Attribution-ShareAlike") for notice in CC_NOTICES],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to"],
+    "GPL-2.0": [notice.format("General Public License", 2) for notice in GNU_NOTICES],
+    "GPL-3.0": [notice.format("General Public License", 3) for notice in GNU_NOTICES],
+    "LGPL-3.0": [notice.format("Lesser General Public License", 3) for notice in GNU_NOTICES],
+    "MIT": ["The MIT License (MIT)", "Licensed under the MIT License"],
+}
+
+#: All wordings by licence.
+LICENSES = {name: [text, *NOTICES.get(name, [])] for name, text in TEMPLATES.items()}
+
 #: Every notice has one of these; its words may stand on two lines.
 CUE = re.compile(r"licen[cs]e|copyright|public[^\w.!?]+domain|permission[^\w.!?]+is|redistribution[^\w.!?]+and"
                  r"|\bCC[^\w.!?]+BY\b", re.IGNORECASE)
@@ -56,16 +81,18 @@ def nearest_passage(notice: str, text: str) -> tuple[int, int, int]:
 
 
 class LicenseScan:
-    """``most_edits`` is the share of a notice's words that may differ: short
-    notices have to be exact, as one word there names another licence."""
+    """``templates`` has one wording or several by licence.  ``most_edits`` is
+    the share of a notice's words that may differ: short notices have to be
+    exact, as one word there names another licence."""
 
-    def __init__(self, templates: dict[str, str], most_edits: float = 0.05, level: int = 3):
+    def __init__(self, templates: dict[str, str | list[str]], most_edits: float = 0.05, level: int = 3):
         self.plain = zstandard.ZstdCompressor(level=level)
         self.most_edits = most_edits
         #: One character for each word of the templates, so that searching for words is searching in a string.
         self.letters: dict[str, str] = {}
         self.templates = []
-        for name, text in templates.items():
+        for name, text in ((name, text) for name, texts in templates.items()
+                           for text in ([texts] if isinstance(texts, str) else texts)):
             known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             notice = "".join(self.letters.setdefault(word, chr(len(self.letters) + 1)) for word in WORD.findall(text.lower()))
             if notice:
@@ -122,7 +149,8 @@ class LicenseScan:
                     yield edits, first + begin, first + end
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, str | list[str]] = LICENSES, key: str = "doc_id",
+                  text: str = "text") -> DataFrame:
     """One row per licence notice: ``key``, ``line`` (from 0) in which it
     begins, ``license``, ``bytes_saved``, ``edits`` and ``start``, the
     character of the text (from 0) at which it begins.

@@ -1,6 +1,6 @@
 """Licence notices in made-up texts."""
 
-from ledgerflow.llm.licenses import TEMPLATES, LicenseScan, find_licenses
+from ledgerflow.llm.licenses import LICENSES, TEMPLATES, LicenseScan, find_licenses
 
 
 def test_every_template_finds_itself_among_other_text():
@@ -38,6 +38,22 @@ def test_lines_may_break_at_any_word():
             assert [row[:2] for row in scanner.scan(text)] == [(1, name)], text
 
 
+def test_notices_as_their_authors_word_them():
+    scanner = LicenseScan(LICENSES)
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+              "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    work = "This work is licensed under a Creative Commons {} 4.0 International License."
+    for text, name in [(header.format("General Public License", 3), "GPL-3.0"), (header.format("General Public License", 2), "GPL-2.0"),
+                       (header.format("Lesser General Public License", 3), "LGPL-3.0"),
+                       (header.format("Affero General Public License", 3), None), (header.format("General Public License", 1), None),
+                       (work.format("Attribution"), "CC-BY-4.0"), (work.format("Attribution-NonCommercial"), "CC-BY-NC-4.0"),
+                       (work.format("Attribution-ShareAlike"), "CC-BY-SA-4.0"), (work.format("Attribution-NoDerivatives"), None)]:
+        assert {row[1] for row in scanner.scan(text)} == {name}, text
+    for name, notices in LICENSES.items():
+        for notice in notices:
+            assert [row[1] for row in scanner.scan(notice)] == [name], notice
+
+
 def test_rows(spark):
     rows = [(1, "a\nReleased under the MIT License.\nb", 9), (2, None, 9), (3, "", 9), (1, "a\nReleased under the MIT License.\nb", 9),
             (None, "x " * 50_000 + "\nAll rights and copyright reserved", 9)]
