@@ -5,6 +5,7 @@ stores them in between, so a lost executor costs at most one stage's work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, decontamination, quality_classifier, quality_rules, simhash
 from ledgerflow.llm.components import stored
@@ -25,14 +26,27 @@ def select_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
             .where(f"_rating.relative_odds >= {LEAST_ODDS}").select(docs.columns))
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own, ``_row``, for each row: ids may be
+    missing or repeated.  Stored, as another run could number rows otherwise."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "numbered"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return simhash.keep_first(docs, simhash.near_duplicates(docs))
+    """Keep one document of each group of near copies: that with the smallest
+    id, and of several rows with that id one."""
+    rows = numbered(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), key="place")
+    groups = groups.select("place._row", F.col("component_id._row").alias("component_id"))
+    return simhash.keep_first(rows, groups, key="_row").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return decontamination.without_leaks(docs, decontamination.find_passages(docs, table(spark, sf_dir, "benchmark")))
+    rows = numbered(spark, docs)
+    leaks = decontamination.find_passages(rows, table(spark, sf_dir, "benchmark"), key="_row")
+    return decontamination.without_leaks(rows, leaks, key="_row").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

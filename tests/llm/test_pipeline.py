@@ -19,3 +19,15 @@ def test_clean_documents_pass_the_grade_stage(spark, tmp_path, labelled):
     assert sum(k in kept for k in range(2, 900, 3)) >= 0.95 * 300
     if labelled == "mostly bad":
         assert sum(k in kept for k in range(0, 900, 3)) <= 0.05 * 300
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    first, second, third, item = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "abcd")
+    rows = [(7, first), (3, first), (3, first), (None, first), (None, second), (None, second), (5, third), (5, item), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert single.columns == docs.columns
+    assert sorted(map(tuple, single.collect()), key=str) == sorted([(3, first), (None, second), (5, third), (5, item)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:7], key=str)
