@@ -34,6 +34,9 @@ HEAD = len(MAGIC) + 32
 TAIL = 8 + len(MAGIC)
 DICTIONARY_BYTES = 64 << 10
 
+#: Bytes of ids that one text adds to the sample for the dictionary.
+SAMPLE_BYTES = 8 << 10
+
 
 @dataclass
 class TokenStore:
@@ -46,9 +49,24 @@ class TokenStore:
     shards: DataFrame
 
 
-def train_dictionary(texts: list[str], coder: ForcedBoundaryBpe, width: int) -> bytes:
-    """A dictionary from sample documents; too few for training are used as they are."""
-    samples = [ids.astype(f"<u{width}").tobytes() for ids in coder.encode_all(texts)]
+def sample_ids(rows: DataFrame, spec: str, width: int, samples: int) -> list[bytes]:
+    """The first serialized ids of up to ``samples`` texts, chosen by a hash of
+    the key and encoded by a Spark task: at most :data:`SAMPLE_BYTES` of each."""
+    texts, place = rows.where("text <> ''"), F.xxhash64("key")
+    last = texts.select(place.alias("place")).orderBy("place").limit(samples).agg(F.max("place")).first()[0]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = ForcedBoundaryBpe(spec)
+        for batch in batches:
+            ids = [ids.astype(f"<u{width}").tobytes()[:SAMPLE_BYTES] for ids in coder.encode_all(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
+
+    chosen = texts.where(place <= F.lit(last)).select(F.substring("text", 1, 2 * SAMPLE_BYTES).alias("text")).limit(samples)
+    return [bytes(row.ids) for row in chosen.mapInArrow(encode, "ids binary").collect()]
+
+
+def train_dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary from serialized ids; too few for training are used as they are."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -60,15 +78,14 @@ def write_tokens(docs: DataFrame, spec: str, folder: str, key: str = "doc_id", t
     """Encode every whole text, add ``end_id``, and write the ids in key order.
 
     Null and empty texts hold the end id alone; rows with equal or null keys
-    are all written, nulls first.  Other columns are not read.  ``samples``
-    documents, each under a million characters, train the dictionary: it
-    decides how small the files get, never what they hold.
+    are all written, nulls first.  Other columns are not read.  The beginnings
+    of ``samples`` documents train the dictionary: it decides how small the
+    files get, never what they hold.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     coder = ForcedBoundaryBpe(spec)
     width = 2 if len(coder.token_bytes) <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
-    sample = [row.text for row in rows.where("length(text) between 1 and 1000000").limit(samples).collect()]
-    dictionary = train_dictionary(sample, coder, width)
+    dictionary = train_dictionary(sample_ids(rows, spec, width, samples))
     key_type = pa.int64()
     end = [] if end_id is None else [end_id]
 

@@ -5,7 +5,7 @@ import random
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.token_counts import at_limits, context_limits
-from ledgerflow.llm.token_store import read_document, read_tokens, write_tokens
+from ledgerflow.llm.token_store import SAMPLE_BYTES, read_document, read_tokens, sample_ids, write_tokens
 from ledgerflow.session import new_run_dir
 
 
@@ -55,3 +55,10 @@ def test_files_hold_every_document_in_order(spark, spec):
     text = dict(rows)[shard.first_key]
     assert read_document(store, shard.shard, shard.first_key) == [*library.encode(text or "").ids, 2]
     assert read_tokens(write_tokens(docs.limit(0), spec, new_run_dir(spark, "test"))).count() == 0
+
+
+def test_long_texts_add_little_to_the_dictionary_sample(spark, spec):
+    rows = spark.createDataFrame([(k, "long text " * 20_000) for k in range(8)] + [(None, "short"), (9, "")], "key long, text string")
+    sample = sample_ids(rows, spec, 2, 5)
+    assert len(sample) == 5 and max(map(len, sample)) <= SAMPLE_BYTES
+    assert len(sample_ids(rows, spec, 2, 50)) == 9
