@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, licenses, quality_classifier, quality_rules, simhash
+from ledgerflow.llm import bpe, decontamination, languages, licenses, quality_classifier, quality_rules, simhash
 from ledgerflow.llm import token_counts, token_store, warc
 from ledgerflow.session import new_run_dir
 
@@ -92,3 +92,13 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     store = token_store.write_tokens(table(spark, base_dir, "documents"), bpe.tokenizer_json(),
                                      new_run_dir(spark, "tokens"))
     return token_store.read_tokens(store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def identified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document.  A quarter of them, ``held_out``, never
+    serves as a sample, which tells how good the answers are."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = table(spark, base_dir, "documents").withColumn("held_out", held_out)
+    dictionaries = languages.train(docs.where("held_out is distinct from true"))
+    found = docs.select("doc_id", "held_out", languages.language(F.col("text"), dictionaries).alias("found"))
+    return found.select("doc_id", "held_out", F.coalesce("found.lang", F.lit("und")).alias("lang_pred"), "found.score", "found.certain")
