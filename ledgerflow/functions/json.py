@@ -13,7 +13,9 @@ def json_object(text: Column, fields: str, **options: str) -> Column:
     # Inside an array, the parser reads on to the end of the text.
     whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>",
                         {"allowSingleQuotes": "false"} | options)
-    return F.when((F.size(whole) == 1) & text.rlike(r"\}\s*$"), F.get(whole, F.lit(0)))
+    ends = text.rlike(r"\}\s*$")
+    # A lambda's variable, unlike a repeated expression, is parsed once.
+    return F.transform(F.array(whole), lambda objects: F.when((F.size(objects) == 1) & ends, objects[0]))[0]
 
 
 def _typed(value: Column, types: str, as_type: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,10 @@ def smallest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     return (df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_r"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
+
+
+def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with the costly ``value`` as column ``name``, worked out once per
+    row.  A plain column would be worked out again in every filter and column
+    that uses it, because Spark moves filters below it by copying it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))

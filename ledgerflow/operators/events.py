@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json import json_number, json_object
+from ledgerflow.functions.rows import with_value
 
 EVENT_SCHEMA = "id: string, merchantId: string, amount: variant"
 
@@ -34,7 +35,7 @@ def decode(log: DataFrame, value_col: str = "value") -> DataFrame:
     otherwise the fields are null.  Fields are not trimmed; a literal
     ``NaN`` amount stays NaN, and an amount given as text is null.
     """
-    return (log.withColumn("_e", json_object(F.col(value_col), EVENT_SCHEMA))
+    return (with_value(log, "_e", json_object(F.col(value_col), EVENT_SCHEMA))
             .withColumn("parsed", F.col("_e").isNotNull())
             .withColumn("id", F.col("_e.id"))
             .withColumn("merchant_id", F.col("_e.merchantId"))

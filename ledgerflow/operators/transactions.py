@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json import json_integer, json_number, json_object, json_string
-from ledgerflow.functions.rows import one_per_key
+from ledgerflow.functions.rows import one_per_key, with_value
 
 TXN_SCHEMA = "merchantId: variant, transactionId: variant, amount: variant, eventTimestampMs: variant"
 
@@ -54,17 +54,17 @@ def validate_schema(records: DataFrame) -> DataFrame:
     kept exactly as given.
     """
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    df = (records.withColumn("_e", json_object(text, TXN_SCHEMA, allowNonNumericNumbers="false"))
-          .withColumn("_e", F.struct(json_string(F.col("_e.merchantId")).alias("merchant_id"),
-                                     json_string(F.col("_e.transactionId")).alias("transaction_id"),
-                                     json_number(F.col("_e.amount")).alias("amount"),
-                                     F.timestamp_millis(json_integer(F.col("_e.eventTimestampMs"))).alias("event_time"))))
+    df = with_value(records, "_json", json_object(text, TXN_SCHEMA, allowNonNumericNumbers="false"))
+    df = with_value(df, "_e", F.struct(json_string(F.col("_json.merchantId")).alias("merchant_id"),
+                                       json_string(F.col("_json.transactionId")).alias("transaction_id"),
+                                       json_number(F.col("_json.amount")).alias("amount"),
+                                       F.timestamp_millis(json_integer(F.col("_json.eventTimestampMs"))).alias("event_time")))
     fields = ["merchant_id", "transaction_id", "amount", "event_time"]
     valid = F.lit(True)
     for field in fields:
         valid = valid & F.col(f"_e.{field}").isNotNull()
     return (df.withColumn("valid", valid)
-            .withColumns({field: F.when(F.col("valid"), F.col(f"_e.{field}")) for field in fields}).drop("_e"))
+            .withColumns({field: F.when(F.col("valid"), F.col(f"_e.{field}")) for field in fields}).drop("_e", "_json"))
 
 
 def _order_key() -> Column:

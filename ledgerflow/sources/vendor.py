@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json import json_object
+from ledgerflow.functions.rows import with_value
 
 COLUMNAR, NESTED = "columnar", "nested"
 #: Provider names (trimmed, lower case) of the two payload shapes.
@@ -66,7 +67,7 @@ def triage(responses: DataFrame) -> DataFrame:
     ``no_data``; else ``ok``.
     """
     probe = json_object(F.col("body"), PROBE_SCHEMA)
-    df = responses.withColumn("shape", shape_of(F.col("provider"))).withColumn("_p", probe)
+    df = with_value(responses.withColumn("shape", shape_of(F.col("provider"))), "_p", probe)
     is_object = F.col("_p").isNotNull()
     st = F.col("http_status")
     columnar = F.col("shape") == COLUMNAR
@@ -110,9 +111,8 @@ def chain_columnar(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
     last array, or a null element, gives 0.  Rows run to the length of the
     symbol array.
     """
-    chains = (triaged.where((F.col("endpoint") == "chain") & (F.col("shape") == COLUMNAR)
-                            & (F.col("outcome") == "ok"))
-              .withColumn("_b", F.from_json("body", COLUMNAR_SCHEMA)))
+    chains = triaged.where((F.col("endpoint") == "chain") & (F.col("shape") == COLUMNAR) & (F.col("outcome") == "ok"))
+    chains = with_value(chains, "_b", F.from_json("body", COLUMNAR_SCHEMA))
     complete = (F.col("_b.optionSymbol").isNotNull() & F.col("_b.strike").isNotNull()
                 & F.col("_b.openInterest").isNotNull())
     errors = chains.where(~complete).select(
@@ -140,8 +140,8 @@ def chain_pages(triaged: DataFrame) -> DataFrame:
     on earlier pages).  Chains hold a handful of pages, so the per-chain
     windows stay small.
     """
-    pages = (triaged.where((F.col("endpoint") == "chain") & (F.col("shape") == NESTED))
-             .withColumn("_b", F.from_json("body", NESTED_SCHEMA)))
+    pages = with_value(triaged.where((F.col("endpoint") == "chain") & (F.col("shape") == NESTED)),
+                       "_b", F.from_json("body", NESTED_SCHEMA))
     chain = Window.partitionBy("ticker", "expiry")
     ordered = chain.orderBy("page", "response_id").rowsBetween(Window.unboundedPreceding, -1)
     n = F.coalesce(F.size("_b.results"), F.lit(0))
@@ -246,13 +246,13 @@ def underlying_close(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def volume_bars(triaged: DataFrame) -> DataFrame:
     """Daily option volumes: columnar ``option_quote`` days (``volume[0]``,
     ``obs`` null) and nested ``bars`` lists (one row per element, ``obs``
-    from 0, date unknown).  Only ``ok`` responses count; an empty volume
-    array gives no row; a null or missing volume is 0."""
+    from 0, date unknown).  Only ``ok`` responses count; a missing, null or
+    empty volume array gives no row; a null volume in it is 0."""
     usable = triaged.where(F.col("outcome") == "ok")
     quotes = usable.where((F.col("endpoint") == "option_quote") & (F.col("shape") == COLUMNAR))
     vol = F.from_json("body", COLUMNAR_SCHEMA)["volume"]
     day_rows = (quotes.withColumn("_v", vol)
-                .where(F.col("_v").isNull() | (F.size("_v") > 0))
+                .where(F.size("_v") > 0)
                 .select("symbol", "trade_date", F.lit(None).cast("int").alias("obs"),
                         whole_count(F.get(F.col("_v"), 0)).alias("volume"), "response_id"))
     bars = usable.where((F.col("endpoint") == "bars") & (F.col("shape") == NESTED))

@@ -77,3 +77,10 @@ def test_scans_are_pruned(spark, sf001):
     assert "PushedFilters: [IsNotNull(quote_date), IsNotNull(side), EqualTo(quote_date,2024-03-28)" in plan
     assert "LessThan(trade_date,2024-03-28)" in plan
     assert "ReadSchema: struct<symbol:string,trade_date:date,close:double>" in plan
+
+
+@pytest.mark.parametrize("fn, scans", [(transactions.dedup_business_key, 1), (transactions.outcome_counts, 3)],
+                         ids=["dedup_business_key", "outcome_counts"])
+def test_values_are_decoded_once_for_each_scan(spark, sf001, fn, scans):
+    plan = fn(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == scans

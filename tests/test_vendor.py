@@ -69,3 +69,10 @@ def test_closes_and_bars(spark):
     assert {r.ticker: r.close for r in closes.collect()} == {"AAA": 9.5, "PPP": 7.25}
     bars = sorted((r.response_id, r.obs, r.volume) for r in vd.volume_bars(tri).collect())
     assert bars == [(13, None, 17), (14, 0, 8), (14, 1, 0)]
+
+
+def test_quotes_without_a_volume_give_no_bar(spark):
+    bodies = ['{"s":"ok","last":[1.0]}', '{"s":"ok","volume":null}', '{"s":"ok","volume":[]}', '{"s":"ok","volume":[null]}']
+    rows = [(i, "marketdata", "option_quote", "AAA", "A1", None, D, 1, 200, body, T) for i, body in enumerate(bodies)]
+    bars = vd.volume_bars(vd.triage(spark.createDataFrame(rows, SCHEMA)))
+    assert [(r.response_id, r.volume) for r in bars.collect()] == [(3, 0)]
