@@ -56,3 +56,11 @@ def expiry_calendar(spark: SparkSession, as_of, months_ahead: int = 6,
             .select(third_friday(month).alias("expiry"), anchor.alias("anchor"))
             .where(F.col("expiry") >= F.col("anchor"))
             .select("expiry"))
+
+
+def in_expiry_calendar(expiry: Column, as_of: Column, months_ahead: int = 6, start_months: int = 1) -> Column:
+    """Whether :func:`expiry_calendar` lists ``expiry`` for the date ``as_of``."""
+    anchor = F.add_months(as_of, start_months)
+    first = F.trunc(anchor, "MM")
+    return ((expiry == third_friday(expiry)) & (expiry >= anchor)
+            & (F.trunc(expiry, "MM") <= F.add_months(first, months_ahead)))

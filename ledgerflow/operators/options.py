@@ -93,15 +93,15 @@ def strike_band(universe: DataFrame, lower: float = STRIKE_LOWER,
                           & (F.col("strike") < F.lit(upper) * F.col("close")))
 
 
-def top_open_interest(band: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per (ticker, expiry): the ``n`` largest open interests, ties by lower
+def top_open_interest(band: DataFrame, n: int = TOP_N, listing: tuple[str, ...] = ("ticker", "expiry")) -> DataFrame:
+    """Per ``listing``: the ``n`` largest open interests, ties by lower
     ``source_pos``, with a gap-free ``rank`` and the band count ``in_band``.
 
     Rank and count share one window (one shuffle and sort of the band), so
     the band is computed once; a (ticker, expiry) group holds one listing's
     strikes, a few hundred rows at most.
     """
-    group = Window.partitionBy("ticker", "expiry")
+    group = Window.partitionBy(*listing)
     w = group.orderBy(F.col("open_interest").desc(), F.col("source_pos").asc(), F.col("symbol").asc())
     return (band.withColumn("rank", F.row_number().over(w))
             .withColumn("in_band", F.count(F.lit(1)).over(group))
@@ -147,26 +147,26 @@ def trailing_arrays(bars: DataFrame, symbols: DataFrame, as_of, lookback: int =
                     F.slice(F.sort_array("bars", asc=False), 1, lookback).alias("history")))
 
 
-def history_stats(arrays: DataFrame, pct: float = FLOOR_PCT) -> DataFrame:
+def history_stats(arrays: DataFrame, pct: float = FLOOR_PCT, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """n, median, MAD, nearest-rank percentile and total of each history array."""
     vols = F.array_sort(F.transform("history", lambda b: b["volume"]))
     return (arrays
-            .select("symbol", vols.alias("vols"))
-            .select("symbol",
+            .select(*keys, vols.alias("vols"))
+            .select(*keys,
                     F.size("vols").alias("n"),
                     "vols",
                     sorted_median(F.col("vols")).alias("median"),
                     nearest_rank(F.col("vols"), pct).alias("p90"),
                     F.aggregate("vols", F.lit(0).cast("bigint"),
                                 lambda acc, v: acc + v).alias("total"))
-            .select("symbol", "n", "median",
+            .select(*keys, "n", "median",
                     median_abs_deviation(F.col("vols"), F.col("median")).alias("mad"),
                     "p90", "total"))
 
 
-def with_history_stats(contracts: DataFrame, stats: DataFrame) -> DataFrame:
+def with_history_stats(contracts: DataFrame, stats: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Left-join statistics to contracts; no history gives n 0 and zeros."""
-    return (contracts.join(stats, "symbol", "left")
+    return (contracts.join(stats, list(keys), "left")
             .withColumn("n", F.coalesce("n", F.lit(0)))
             .withColumn("median", F.coalesce("median", F.lit(0.0)))
             .withColumn("mad", F.coalesce("mad", F.lit(0.0)))

@@ -15,8 +15,9 @@ from ledgerflow.functions.rows import one_per_key
 from ledgerflow.functions.dates import expiry_calendar, previous_weekday as prev_weekday_col
 from ledgerflow.functions.dates import third_friday as third_friday_col
 from ledgerflow.operators import options as op
+from ledgerflow.operators import options_by_day as by_day
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.sinks import write_day
+from ledgerflow.sources.sinks import write_day, write_split
 from ledgerflow.sources.tables import read_table
 
 AS_OF = "2024-03-28"
@@ -94,6 +95,27 @@ def option_spike_scan_nested_policy(spark: SparkSession, base_dir: str, as_of=AS
     return option_spike_scan(spark, base_dir, as_of, policy="nested", out_dir=out_dir)
 
 
+def option_spike_scan_by_day(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The screen for every quote date of the chain at once, as a backfill.
+
+    Writes the tables ``top``, ``scored`` and ``flagged`` below ``out_dir`` (a
+    new run folder by default), each split by ``as_of``, and returns the
+    flagged rows: for each date those that :func:`option_spike_scan` gives.
+    """
+    out = out_dir or new_run_dir(spark, "option_spike_scan_by_day")
+    chain, bars = _inputs(spark, base_dir)
+    top = write_split(by_day.top_contracts(chain, bars), f"{out}/top", "as_of")
+    scored = by_day.score_contracts(top, bars).select("as_of", *SCAN_COLUMNS, "candidate", "volume_spike", "flagged")
+    scored = write_split(scored, f"{out}/scored", "as_of")
+    return write_split(scored.where("flagged").select("as_of", *SCAN_COLUMNS), f"{out}/flagged", "as_of")
+
+
+def spike_follow_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of each flagged contract on its next quoted day."""
+    flagged = option_spike_scan_by_day(spark, base_dir).select("as_of", "symbol", "last_price")
+    return by_day.next_quotes(flagged, read_table(spark, base_dir, "option_chain"))
+
+
 def strike_band(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Calls quoted on ``as_of`` strictly inside 1.1 and 1.5 times the close,
     any expiry, values as quoted."""

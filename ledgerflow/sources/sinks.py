@@ -29,3 +29,12 @@ def write_day(df: DataFrame, path: str, day_col: str, day: str) -> DataFrame:
     write_partitioned(df, path, [day_col])
     return (df.sparkSession.read.schema(df.schema).parquet(path)
             .where(F.col(day_col) == day))
+
+
+def write_split(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write ``df`` as a table split by the column ``by``, and return it read
+    back.  Values of ``by`` that the table already has are replaced.  Rows of
+    one value are brought together first, so that it gets few files."""
+    write_partitioned(df.repartition(by), path, [by])
+    columns = df.columns
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
