@@ -182,26 +182,32 @@ def label_outcomes(records: DataFrame, lookups: DataFrame) -> DataFrame:
     records after it are skipped; valid records before it (or all, when none
     succeeded) whose lookup failed are dead-lettered.
     """
-    # Only valid records take part in the per-id window, so the null ids of
-    # invalid records never gather in one window partition.
-    valid = records.where(F.col("valid")).join(lookups, "merchant_id", "left")
-    ok = F.col("status") == "ok"
+    return label_looked_up(records.where(F.col("valid")).join(lookups, "merchant_id", "left"), records.where(~F.col("valid")))
+
+
+def label_looked_up(valid: DataFrame, invalid: DataFrame) -> DataFrame:
+    """Label valid records by the ``status`` of their lookups, as
+    :func:`label_outcomes` does, and invalid ones as schema failures.
+
+    ``recovered`` marks a produced record whose transaction id had failed
+    before.  Only valid records take part in the per-id window, so the null
+    ids of invalid records never gather in one window partition.
+    """
+    by_id = Window.partitionBy("transaction_id")
     order = _order_key()
-    first = F.min(F.when(ok, order)).over(Window.partitionBy("transaction_id"))
     outcome = (F.when(F.col("first").isNotNull() & (order == F.col("first")), F.lit(PRODUCED))
                .when(F.col("first").isNotNull() & (order > F.col("first")), F.lit(SKIPPED))
                .otherwise(F.lit(DEAD_LETTERED)))
-    labelled_valid = (valid.withColumn("first", first)
+    labelled_valid = (valid.withColumn("first", F.min(F.when(F.col("status") == "ok", order)).over(by_id))
                       .withColumn("outcome", outcome)
                       .withColumn("classification", F.when(F.col("outcome") == DEAD_LETTERED,
                                                            F.lit(PROCESSING_ERROR)))
+                      .withColumn("recovered", (F.col("outcome") == PRODUCED) & (F.min(order).over(by_id) < order))
                       .drop("first"))
-    invalid = (records.where(~F.col("valid"))
-               .withColumn("enriched_merchant_id", F.lit(None).cast("string"))
-               .withColumn("status", F.lit(None).cast("string"))
-               .withColumn("outcome", F.lit(DEAD_LETTERED))
-               .withColumn("classification", F.lit(SCHEMA_VALIDATION)))
-    return labelled_valid.unionByName(invalid)
+    labelled_invalid = (invalid.withColumn("outcome", F.lit(DEAD_LETTERED))
+                        .withColumn("classification", F.lit(SCHEMA_VALIDATION))
+                        .withColumn("recovered", F.lit(False)))
+    return labelled_valid.unionByName(labelled_invalid, allowMissingColumns=True)
 
 
 def produced(labelled: DataFrame) -> DataFrame:
@@ -218,10 +224,11 @@ def dlq_headers(classification: Column, topic: Column, partition: Column, offset
                    h("original-partition", partition), h("original-offset", offset))
 
 
-def dead_letters(labelled: DataFrame) -> DataFrame:
-    """Failed records unchanged, with classification and origin headers."""
+def dead_letters(labelled: DataFrame, *others: str) -> DataFrame:
+    """Failed records unchanged, with classification and origin headers, and
+    the columns ``others``."""
     return labelled.where(F.col("outcome") == DEAD_LETTERED).select(
-        "partition", "offset", "key", "value", "classification",
+        "partition", "offset", "key", "value", "classification", *others,
         dlq_headers(F.col("classification"), F.col("topic"), F.col("partition"),
                     F.col("offset")).alias("headers"))
 

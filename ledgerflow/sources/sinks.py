@@ -38,3 +38,10 @@ def write_split(df: DataFrame, path: str, by: str) -> DataFrame:
     write_partitioned(df.repartition(by), path, [by])
     columns = df.columns
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
+
+
+def write_new(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder that doesn't exist yet and return it read back,
+    so that everything derived from it agrees and is worked out once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

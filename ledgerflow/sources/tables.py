@@ -14,6 +14,8 @@ SCHEMAS = {
     "merchant_event_log": "key string, value string, partition int, offset bigint, ts timestamp",
     "merchant_changelog": "key string, value string, partition int, offset bigint, ts timestamp",
     "text_log": "key string, value string, partition int, offset bigint, ts timestamp",
+    "lookup_outages": ("outage_id bigint, merchant_id string, starts_at timestamp, ends_at timestamp, "
+                       "http_status int, failed_calls int"),
     # typed ledger queue
     "ledger_events": "seq bigint, account_id string, event_type string, value double, ts timestamp",
     # market data
