@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Raw answers of market-data vendors.
+RESPONSES = ("response_id bigint, provider string, endpoint string, ticker string, symbol string, expiry date, "
+             "trade_date date, page int, http_status int, body string, fetched_at timestamp")
+
 SCHEMAS = {
     # keyed logs, landed in the shape of a Kafka topic
     "txn_log": "key string, value binary, topic string, partition int, offset bigint, ts timestamp",
@@ -23,9 +27,8 @@ SCHEMAS = {
                      "strike double, open_interest int, volume bigint, last_price double, "
                      "source_pos bigint"),
     "daily_bars": "symbol string, trade_date date, volume bigint, close double",
-    "vendor_responses": ("response_id bigint, provider string, endpoint string, ticker string, "
-                         "symbol string, expiry date, trade_date date, page int, http_status int, "
-                         "body string, fetched_at timestamp"),
+    "vendor_responses": RESPONSES,
+    "screen_responses": RESPONSES,
     # order tables used by the container and sequence jobs
     "orders": None,
     "lineitem": None,
