@@ -80,3 +80,21 @@ def asof_join(events: DataFrame, versions: DataFrame, key_col: str = "merchant_i
 
 def name_or_unknown(name: Column, live: Column, unknown: str = "unknown") -> Column:
     return F.when(F.coalesce(live, F.lit(False)) & name.isNotNull(), name).otherwise(F.lit(unknown))
+
+
+def name_periods(changelog: DataFrame) -> DataFrame:
+    """Which name each merchant had from when to when: ``merchant_id,
+    merchant_name, valid_from, valid_to`` (exclusive; null while it lasts).
+
+    Of versions with equal ``ts`` the last one counts.  A version without a
+    readable name ends the current one; one that repeats it changes nothing.
+    """
+    by_key = Window.partitionBy("key")
+    order = ["ts", "offset", "partition"]
+    versions = (changelog.select("key", *order, profile_name(F.col("value")).alias("name"))
+                .withColumn("next", F.lead("ts").over(by_key.orderBy(*order))).where("next is null or next > ts"))
+    # In the first version of a key the name before counts as none.
+    changes = (versions.withColumn("before", F.lag("name").over(by_key.orderBy("ts"))).where(~F.col("name").eqNullSafe(F.col("before")))
+               .withColumn("valid_to", F.lead("ts").over(by_key.orderBy("ts"))))
+    return changes.where("name is not null").select(
+        F.col("key").alias("merchant_id"), F.col("name").alias("merchant_name"), F.col("ts").alias("valid_from"), "valid_to")

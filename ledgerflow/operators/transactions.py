@@ -249,3 +249,18 @@ def partition_progress(labelled: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("outcome") == PRODUCED, F.col("offset"))) + 1,
                    F.lit(-1).cast("bigint")).alias("next_produced"),
         (F.max("offset") + 1).alias("next_handled"))
+
+
+def daily_counts(labelled: DataFrame) -> DataFrame:
+    """Records per log partition, day and metric: ``consumed``, each outcome
+    and each reason of dead letters.  Every partition has every day of the log,
+    so one that stalls shows as zeros."""
+    metric = F.coalesce("classification", "outcome")
+    counts = (labelled.groupBy("partition", F.to_date("ts").alias("day"))
+              .agg(F.count(F.lit(1)).alias("consumed"),
+                   *[F.count_if(metric == name).alias(name) for name in (PRODUCED, SKIPPED, SCHEMA_VALIDATION, PROCESSING_ERROR)]))
+    days = labelled.agg(F.sequence(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).alias("days"))
+    grid = labelled.select("partition").distinct().join(F.broadcast(days)).select("partition", F.explode("days").alias("day"))
+    names = [name for name in counts.columns if name not in ("partition", "day")]
+    return (grid.join(counts, ["partition", "day"], "left").fillna(0, names)
+            .unpivot(["partition", "day"], names, "metric", "records"))

@@ -180,3 +180,8 @@ def profile_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Output of the profile join job over the whole logs (batch replay)."""
     return profile_output(read_table(spark, base_dir, "merchant_event_log"),
                           read_table(spark, base_dir, "merchant_changelog"))
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every name a merchant has had, with the time for which it was current."""
+    return pr.name_periods(read_table(spark, base_dir, "merchant_changelog"))

@@ -116,6 +116,21 @@ def spike_follow_up(spark: SparkSession, base_dir: str) -> DataFrame:
     return by_day.next_quotes(flagged, read_table(spark, base_dir, "option_chain"))
 
 
+def option_notional(spark: SparkSession, base_dir: str, multiplier: int = 100) -> DataFrame:
+    """Value of the shares behind each ticker's options per quote date: traded
+    that day, held open, and traded in contracts that the screen flags.
+    ``multiplier`` is the number of shares per contract."""
+    chain, bars = _inputs(spark, base_dir)
+    day = ["as_of", "ticker"]
+    quotes = chain.distinct().withColumnRenamed("quote_date", "as_of").groupBy(*day).agg(
+        F.coalesce(F.sum("volume"), F.lit(0)).alias("traded"), F.coalesce(F.sum("open_interest"), F.lit(0)).alias("open"))
+    flagged = option_spike_scan_by_day(spark, base_dir).groupBy(*day).agg(F.sum("volume").alias("flagged"))
+    priced = quotes.join(by_day.underlying_closes(bars, quotes), day).join(flagged, day, "left").fillna(0, ["flagged"])
+    notional = {name: (F.col(name) * multiplier * F.col("close")).alias(f"{name}_notional") for name in ("traded", "open", "flagged")}
+    return (priced.select(*day, "close", *notional.values())
+            .withColumn("flagged_share", F.when(F.col("traded_notional") != 0, F.col("flagged_notional") / F.col("traded_notional"))))
+
+
 def strike_band(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Calls quoted on ``as_of`` strictly inside 1.1 and 1.5 times the close,
     any expiry, values as quoted."""

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import options
 from ledgerflow.operators import transactions as tr
 from ledgerflow.operators.outages import look_up
 from ledgerflow.session import new_run_dir
@@ -21,6 +22,7 @@ from ledgerflow.sources.tables import read_table
 
 REDRIVE_AT = "2024-04-01 00:00:00"
 FAILED = "failed"
+BASELINE_DAYS = 20
 
 REPLAYED = ["partition", "offset", "transaction_id", "merchant_id", "outcome", "classification", "attempts", "recovered"]
 REDRIVEN = ["partition", "offset", "transaction_id", "merchant_id", "amount", "event_time", "outcome", "enriched_merchant_id"]
@@ -98,3 +100,17 @@ def dead_letter_redrive(spark: SparkSession, base_dir: str, redrive_at: str = RE
     lookup_failure_replay(spark, base_dir, first)
     letters = spark.read.parquet(f"{first}/dead_letters").where(F.col("classification") == tr.PROCESSING_ERROR)
     return redrive(letters, read_table(spark, base_dir, "lookup_outages"), f"{first}/output", second, redrive_at).select(REDRIVEN)
+
+
+def etl_drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily record counts per log partition and metric, with an alert where a
+    count is far from that of the :data:`BASELINE_DAYS` days before."""
+    out = new_run_dir(spark, "etl_drift_alerts")
+    lookup_failure_replay(spark, base_dir, out)
+    counts = tr.daily_counts(spark.read.parquet(f"{out}/labelled"))
+    before = Window.partitionBy("partition", "metric").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
+    counts = counts.withColumn("history", F.collect_list(F.struct(F.col("records").alias("volume"))).over(before))
+    stats = options.history_stats(counts, keys=("partition", "day", "metric", "records"))
+    z = options.robust_z(F.col("records"), F.col("median"), F.col("mad"))
+    return stats.select("partition", "day", "metric", "records", F.col("n").cast("int").alias("baseline_days"), "median", "mad",
+                        z.alias("z"), ((F.col("n") >= options.MIN_HISTORY) & (F.abs(z) > options.Z_THRESHOLD)).alias("alert"))

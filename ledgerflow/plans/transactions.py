@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import profiles as pr
 from ledgerflow.operators import transactions as tr
 from ledgerflow.operators.sequences import first_gap
 from ledgerflow.session import new_run_dir
@@ -83,16 +84,42 @@ def offset_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         "partition", "records", "rows", F.col("first_gap").cast("bigint"), "max_offset")
 
 
+CENTS = "cast(amount as decimal(20,2))"
+
+
 def merchant_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily count and exact cent total of produced transactions per merchant
     by event date (late records count on their event day)."""
     out = transaction_records(spark, base_dir)
-    cents = F.col("amount").cast("decimal(20,2)")
+    cents = F.expr(CENTS)
     return (out.groupBy("merchant_id", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.sum(cents).cast("decimal(20,2)").alias("total")))
 
 
+def merchant_daily_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """:func:`merchant_aggregates` with the name that each merchant had at the
+    end of the day, ``unknown`` if it had none."""
+    last_moment = F.date_add("day", 1).cast("timestamp") - F.expr("interval 1 microsecond")
+    names = pr.name_periods(read_table(spark, base_dir, "merchant_changelog"))
+    named = pr.asof_join(merchant_aggregates(spark, base_dir).withColumn("ts", last_moment), names)
+    return named.select("merchant_id", "day", F.coalesce("merchant_name", F.lit("unknown")).alias("merchant_name"),
+                        "transactions", "total")
+
+
+def merchant_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily merchant totals that changed after the midnight at which they were
+    reported, because records of that day arrived later."""
+    out = labelled(spark, base_dir).where(F.col("outcome") == tr.PRODUCED).withColumn("day", F.to_date("event_time"))
+    in_time = F.col("ts") < F.date_add("day", 1).cast("timestamp")
+    return (out.groupBy("merchant_id", "day")
+            .agg(F.count_if(in_time).alias("reported_transactions"),
+                 F.sum(F.when(in_time, F.expr(CENTS)).otherwise(F.lit(0).cast("decimal(20,2)"))).cast("decimal(20,2)").alias("reported_total"),
+                 F.count(F.lit(1)).alias("transactions"), F.sum(F.expr(CENTS)).cast("decimal(20,2)").alias("total"),
+                 F.max("ts").alias("last_change"))
+            .where("transactions > reported_transactions"))
+
+
 def publish_keyed(spark: SparkSession, base_dir: str, n: int = 12,
                   out_dir: str | None = None) -> DataFrame:
     """Output partition and produced count per merchant.
