@@ -65,10 +65,18 @@ def format_chats(turns: DataFrame, key: str = "conv_id", turn: str = "turn", rol
     rows = rows.withColumn("attached", attached)
     rows = rows.withColumn("first", F.coalesce(F.sum(F.size("attached")).over(before), F.lit(0)))
 
-    def visit(part: Column, at: Column) -> Column:
-        number = F.col("first") + F.size(F.filter(F.slice("parts", F.lit(1), at + 1), lambda p: ~p["type"].eqNullSafe("text")))
-        holder = F.concat(F.lit("<|"), escape(F.coalesce(part["type"], F.lit(""))), F.lit(" "), number.cast("string"), F.lit("|>"))
-        return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(holder)
+    def visit(state: Column, part: Column) -> Column:
+        # Only texts between two attachments are escaped, as a whole: a control
+        # string may be spread over several parts.
+        number = state["number"] + 1
+        kind = F.regexp_replace(F.coalesce(part["type"], F.lit("")), r"[^\w-]", "_")
+        holder = F.concat(F.lit("<|"), kind, F.lit(" "), number.cast("string"), F.lit("|>"))
+        said = F.struct(state["done"], F.concat(state["text"], F.coalesce(part["text"], F.lit(""))).alias("text"), state["number"])
+        shown = F.struct(F.concat(state["done"], escape(state["text"]), holder).alias("done"), F.lit("").alias("text"), number.alias("number"))
+        return F.when(part["type"] == "text", said).otherwise(shown)
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"), F.col("first").alias("number"))
+    content = F.aggregate("parts", nothing, visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
     def attachment(part: Column, at: Column) -> Column:
         tokens = F.coalesce(F.try_element_at(costs, part["type"]) * F.coalesce(part["units"], F.lit(1)), F.lit(1))
@@ -76,7 +84,7 @@ def format_chats(turns: DataFrame, key: str = "conv_id", turn: str = "turn", rol
                         part["ref"].alias("ref"), tokens.cast("bigint").alias("tokens"))
 
     rows = (rows.withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS)))
-            .withColumn("content", F.array_join(F.transform("parts", visit), ""))
+            .withColumn("content", content)
             .withColumn("piece", F.concat("head", "content", F.lit(END)))
             .withColumn("attachments", F.transform("attached", attachment))
             .withColumn("start", F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)) + F.length("head"))
