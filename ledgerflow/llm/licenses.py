@@ -1,9 +1,9 @@
 """Find licence notices in texts by their wording.
 
-The words of a text with a licence word are compared with every template,
-wherever its lines break.  Each passage that has a template's wording is a
-notice; how much the template helps to compress it decides between templates
-that fit the same passage equally well.
+A block of words around every licence word is compressed with the wordings of
+each licence as dictionary.  The licences are ranked by the bytes that this
+saves, and the first whose exact wording stands at the licence word wins.  Its
+words are taken out of all later blocks.
 """
 
 from __future__ import annotations
@@ -37,35 +37,44 @@ TEMPLATES = {
 }
 
 #: What the Free Software Foundation and Creative Commons ask authors to write, and common variants.
-GNU_NOTICES = ["GNU {0} as published by the Free Software Foundation, either version {1} of the License",
+GNU_NOTICES = ["GNU {0} version {1}", "GNU {0} v{1}",
+               "GNU {0} as published by the Free Software Foundation, either version {1} of the License",
                "GNU {0} as published by the Free Software Foundation, either version {1}",
                "GNU {0} as published by the Free Software Foundation, version {1} of the License",
                "GNU {0} as published by the Free Software Foundation, version {1}",
                "under the terms of the GNU {0}, version {1}",
                "under the terms of version {1} of the GNU {0}"]
-CC_NOTICES = ["licensed under a Creative Commons {0} 4.0 International License",
+CC_NOTICES = ["Creative Commons {0} 4.0 International Public License",
+              "licensed under a Creative Commons {0} 4.0 International License",
               "licensed under the Creative Commons {0} 4.0 International License",
               "licensed under Creative Commons {0} 4.0 International"]
 NOTICES = {
-    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'],
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file',
+                   "Apache License, Version 2.0"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": [notice.format("Attribution") for notice in CC_NOTICES],
     "CC-BY-NC-4.0": [notice.format("Attribution-NonCommercial") for notice in CC_NOTICES],
     "CC-BY-SA-4.0": [notice.format("Attribution-ShareAlike") for notice in CC_NOTICES],
     "CC0-1.0": ["has waived all copyright and related or neighboring rights to"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
     "GPL-2.0": [notice.format("General Public License", 2) for notice in GNU_NOTICES],
     "GPL-3.0": [notice.format("General Public License", 3) for notice in GNU_NOTICES],
     "LGPL-3.0": [notice.format("Lesser General Public License", 3) for notice in GNU_NOTICES],
-    "MIT": ["The MIT License (MIT)", "Licensed under the MIT License"],
+    "MIT": ["The MIT License (MIT)", "Licensed under the MIT License", "MIT License Copyright (c)"],
 }
 
-#: All wordings by licence.
-LICENSES = {name: [text, *NOTICES.get(name, [])] for name, text in TEMPLATES.items()}
+#: All wordings by licence, with the lines by which source files name theirs.
+LICENSES = {name: [text, *NOTICES.get(name, []), *([] if " " in name else [f"SPDX-License-Identifier: {name}"])]
+            for name, text in TEMPLATES.items()}
 
 #: Every notice has one of these; its words may stand on two lines.
 CUE = re.compile(r"licen[cs]e|copyright|public[^\w.!?]+domain|permission[^\w.!?]+is|redistribution[^\w.!?]+and"
                  r"|\bCC[^\w.!?]+BY\b", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+")
 
+#: Stands for a word of a notice that was found.
+TAKEN = "\uffff"
+
 
 def nearest_passage(notice: str, text: str) -> tuple[int, int, int]:
     """The fewest edits between a notice and any passage of ``text``, and
@@ -90,13 +99,18 @@ class LicenseScan:
         self.most_edits = most_edits
         #: One character for each word of the templates, so that searching for words is searching in a string.
         self.letters: dict[str, str] = {}
-        self.templates = []
-        for name, text in ((name, text) for name, texts in templates.items()
-                           for text in ([texts] if isinstance(texts, str) else texts)):
-            known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            notice = "".join(self.letters.setdefault(word, chr(len(self.letters) + 1)) for word in WORD.findall(text.lower()))
-            if notice:
-                self.templates.append((name, zstandard.ZstdCompressor(level=level, dict_data=known), notice))
+        self.packers: dict[str, zstandard.ZstdCompressor] = {}
+        self.notices: dict[str, list[str]] = {}
+        for name, texts in templates.items():
+            wordings = [WORD.findall(text.lower()) for text in ([texts] if isinstance(texts, str) else texts)]
+            known = "\n".join(map(" ".join, wordings)).encode().ljust(8)
+            known = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=level)
+            self.packers[name] = zstandard.ZstdCompressor(dict_data=known)
+            self.notices[name] = ["".join(self.letters.setdefault(word, chr(len(self.letters) + 1)) for word in wording)
+                                  for wording in wordings if wording]
+        #: Words before and after a licence word that may belong to its notice.
+        self.reach = max((len(notice) for notices in self.notices.values() for notice in notices), default=0) * 21 // 20 + 1
 
     def scan(self, text: str) -> list[tuple[int, str | None, int, int, int]]:
         """By notice: the line from 0 in which it begins, the licence, the
@@ -106,28 +120,41 @@ class LicenseScan:
         if not CUE.search(text):
             return []
         spans = [word.span() for word in WORD.finditer(text)]
-        words = "".join(self.letters.get(text[start:end].lower(), "\0") for start, end in spans)
-        fits = []
-        for name, packer, notice in self.templates:
-            for edits, begin, end in self.places(notice, words):
-                passage = text[spans[begin][0]:spans[end - 1][1]].encode()
-                saved = len(self.plain.compress(passage)) - len(packer.compress(passage))
-                fits.append((edits, begin - end, -saved, name, begin, end))
-        breaks = [end.start() for end in re.finditer("\n", text)]
-        taken, found = bytearray(len(words)), []
-        for edits, _, lost, name, begin, end in sorted(fits):
-            # Words inside a better fit are no notice of their own.
-            if taken.find(0, begin, end) < 0 or edits and taken.find(1, begin, end) >= 0:
-                continue
-            taken[begin:end] = b"\1" * (end - begin)
-            start = spans[begin][0]
-            found.append((bisect_left(breaks, start), name, -lost, edits, start))
-        starts, unknown = [start for start, _ in spans], {}
+        starts, breaks = [start for start, _ in spans], [end.start() for end in re.finditer("\n", text)]
+        words = [text[start:end].lower() for start, end in spans]
+        letters = [self.letters.get(word, "\0") for word in words]
+        found, unknown = [], {}
         for cue in CUE.finditer(text):
-            if not taken[bisect_right(starts, cue.start()) - 1]:
+            at = bisect_right(starts, cue.start()) - 1
+            if letters[at] == TAKEN:
+                continue
+            low, high = max(at - self.reach, 0), at + self.reach + 1
+            best = self.winner(words[low:high], "".join(letters[low:high]), at - low)
+            if best:
+                name, saved, edits, begin, end = best
+                start = spans[low + begin][0]
+                found.append((bisect_left(breaks, start), name, saved, edits, start))
+                words[low + begin:low + end] = [""] * (end - begin)
+                letters[low + begin:low + end] = [TAKEN] * (end - begin)
+            else:
                 unknown.setdefault(bisect_left(breaks, cue.start()), cue.start())
         return sorted(found + [(line, None, 0, 0, start) for line, start in unknown.items()], key=lambda row: row[-1])
 
+    def winner(self, words: list[str], letters: str, cue: int) -> tuple[str, int, int, int, int] | None:
+        """The licence that saves most bytes of a block and has a wording at the
+        word ``cue``; of its wordings there, that with the fewest edits, then
+        the longest."""
+        block = " ".join(words).encode()
+        plain = len(self.plain.compress(block))
+        saved = {name: plain - len(packer.compress(block)) for name, packer in self.packers.items()}
+        for name in sorted(saved, key=lambda name: (-saved[name], name)):
+            fits = [(edits, begin - end, begin, end) for notice in self.notices[name]
+                    for edits, begin, end in self.places(notice, letters) if begin <= cue < end and TAKEN not in letters[begin:end]]
+            if fits:
+                edits, _, begin, end = min(fits)
+                return name, saved[name], edits, begin, end
+        return None
+
     def places(self, notice: str, words: str) -> Iterator[tuple[int, int, int]]:
         """Edits, begin and end of every passage with the wording of ``notice``.
 

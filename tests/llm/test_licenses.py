@@ -1,6 +1,8 @@
 """Licence notices in made-up texts."""
 
-from ledgerflow.llm.licenses import LICENSES, TEMPLATES, LicenseScan, find_licenses
+import random
+
+from ledgerflow.llm.licenses import LICENSES, TEMPLATES, WORD, LicenseScan, find_licenses
 
 
 def test_every_template_finds_itself_among_other_text():
@@ -54,6 +56,41 @@ def test_notices_as_their_authors_word_them():
             assert [row[1] for row in scanner.scan(notice)] == [name], notice
 
 
+def test_short_forms_and_beginnings_of_licence_texts():
+    scanner = LicenseScan(LICENSES)
+    for text, name in [("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+                       ("GNU General Public License v3.0", "GPL-3.0"), ("Mozilla Public License Version 2.0\n====", "MPL-2.0"),
+                       ("Apache License\n  Version 2.0, January 2004", "Apache-2.0"), ("MIT License\n\nCopyright (c) 2020 Them", "MIT"),
+                       ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "LGPL-3.0"),
+                       ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3", None), ("Apache License, Version 1.1", None)]:
+        assert [row[1] for row in scanner.scan(text)] == [name], text
+
+
+def every_exact_notice(text):
+    """Each place of each wording, longest first, without overlaps."""
+    words = [(match.group().lower(), match.start()) for match in WORD.finditer(text)]
+    plain, fits = [word for word, _ in words], []
+    for name, notices in LICENSES.items():
+        for notice in (WORD.findall(notice.lower()) for notice in notices):
+            fits += [(-len(notice), at, name) for at in range(len(words)) if plain[at:at + len(notice)] == notice]
+    taken, found = set(), []
+    for length, at, name in sorted(fits):
+        if taken.isdisjoint(range(at, at - length)):
+            taken.update(range(at, at - length))
+            found.append((words[at][1], name))
+    return sorted(found)
+
+
+def test_equals_a_comparison_of_every_wording_at_every_place():
+    rng, scanner = random.Random(2), LicenseScan(LICENSES)
+    notices = [notice for notices in LICENSES.values() for notice in notices]
+    for _ in range(150):
+        parts = [rng.choice(notices) if rng.random() < 0.4 else " ".join(rng.choices(["words", "of", "the", "file", "2", "version"], k=9))
+                 for _ in range(rng.randint(1, 12))]
+        text = rng.choice([". ", "\n", " * "]).join(parts)
+        assert [(row[4], row[1]) for row in scanner.scan(text) if row[1] and not row[3]] == every_exact_notice(text), text
+
+
 def test_rows(spark):
     rows = [(1, "a\nReleased under the MIT License.\nb", 9), (2, None, 9), (3, "", 9), (1, "a\nReleased under the MIT License.\nb", 9),
             (None, "x " * 50_000 + "\nAll rights and copyright reserved", 9)]
