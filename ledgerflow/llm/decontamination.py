@@ -18,17 +18,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.components import stored
+from ledgerflow.llm.files import read_part
+from ledgerflow.session import new_run_dir
+
 WORD = re.compile(r"[^\W_]+")
 
 #: Characters of benchmark text that a task holds at once; more items are searched for in further passes.
 BLOCK_CHARS = 8_000_000
 
+#: Words that a walk covers.  Longer items are looked up in pieces, as walks of
+#: distant texts drift apart; of a near passage, one piece at least is as near.
+PIECE_WORDS = 60
+
 #: Texts whose windows are walked together.
 BLOCK_WORDS = 1 << 20
 
@@ -65,12 +74,14 @@ class ItemSearch:
         self.length = np.array([len(words) for words in self.words], np.int64)
         self.allowed = (most_edits * self.length).astype(np.int64)
         self._index_rare_words()
+        self.pieces = [np.linspace(0, length, -(-length // PIECE_WORDS) + 1, dtype=np.int64) for length in self.length.tolist()]
         rng = np.random.default_rng(seed)
         # One random bit per walk, step and kind of word says whether the walk moves on.
-        self.steps = rng.integers(0, 2, (2 * max(self.length, default=0), repeats, 64), np.int8)
+        self.steps = rng.integers(0, 2, (2 * min(max(self.length, default=0), PIECE_WORDS), repeats, 64), np.int8)
         self.kind = rng.integers(0, 64, len(self.vocabulary) + 1)
         self.places = rng.random((repeats, places))
-        self.keys = [self.sample(words, np.zeros(1, np.int64), len(words))[:, 0] for words in self.words]
+        self.keys = [[self.sample(words[low:high], np.zeros(1, np.int64), high - low)[:, 0] for low, high in pairwise(pieces)]
+                     for words, pieces in zip(self.words, self.pieces)]
 
     def _index_rare_words(self) -> None:
         """List the items by their rarest words.  An edit takes away one word
@@ -123,6 +134,18 @@ class ItemSearch:
         if open_item >= 0:
             yield open_item, begin, end
 
+    def hits(self, stream: np.ndarray, item: int, begin: int, end: int) -> np.ndarray:
+        """Where, from ``begin`` to ``end``, a passage like the item may start."""
+        pieces = self.pieces[item]
+        # Edits before a piece move it away from its place in the item.
+        slack = self.allowed[item] if len(pieces) > 2 else 0
+        found = []
+        for low, high, keys in zip(pieces, pieces[1:], self.keys[item]):
+            starts = np.arange(max(begin + low - slack, 0), min(end + low + slack, len(stream) - 1) + 1)
+            near = starts[(self.sample(stream, starts, high - low) == keys[:, None]).any(axis=0)] - low
+            found += [near - slack, near + slack] if slack else [near]
+        return np.concatenate(found)
+
     def find(self, texts: list[str]) -> list[tuple[int, object, int, int]]:
         """The text's place in the list, the item, the edits and the item's
         words, for each item near a passage of a text."""
@@ -136,11 +159,10 @@ class ItemSearch:
         nearest: dict[tuple[int, int], int] = {}
         for item, begin, end in self.likely_places(stream):
             text = int(np.searchsorted(begins, end, "right")) - 1
-            starts = np.arange(max(begin, begins[text]), end + 1)
-            hits = starts[(self.sample(stream, starts, self.length[item]) == self.keys[item][:, None]).any(axis=0)]
+            hits = self.hits(stream, item, max(begin, begins[text]), end)
             if len(hits):
-                high = hits[-1] + self.length[item] + self.allowed[item]
-                edits = passage_distance(self.words[item], stream[max(hits[0] - self.allowed[item], begins[text]):high])
+                high = min(hits.max() + self.length[item] + self.allowed[item], begins[text + 1])
+                edits = passage_distance(self.words[item], stream[max(hits.min() - self.allowed[item], begins[text]):high])
                 if edits <= self.allowed[item]:
                     nearest[text, item] = min(edits, nearest.get((text, item), edits))
         return [(text, self.names[item], edits, int(self.length[item])) for (text, item), edits in nearest.items()]
@@ -171,14 +193,16 @@ def find_passages(docs: DataFrame, items: DataFrame, most_edits: float = 0.2, ke
     passes = total // BLOCK_CHARS + 1
     key_type, item_type = docs.schema[key].dataType, items.schema[item_key].dataType
     chosen = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    folder = new_run_dir(spark, "benchmark")
+    rows = items.where(F.col(item_text).isNotNull()).select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).distinct()
     found = None
     for part in range(passes):
-        rows = (items.where(F.col(item_text).isNotNull()).select(item_key, item_text).distinct()
-                .where(F.expr(f"pmod(xxhash64(`{item_text}`), {passes}) = {part}")).orderBy(item_key, item_text).collect())
-        block = [tuple(row) for row in rows]
+        # Tasks read their items from the shared folder: the driver never holds them.
+        block = f"{folder}/items-{part}"
+        stored(rows.where(F.expr(f"pmod(xxhash64(text), {passes}) = {part}")), block)
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            index = ItemSearch(block, most_edits)
+            index = ItemSearch(sorted(zip(*(column.to_pylist() for column in read_part(block))), key=repr), most_edits)
             for batch in batches:
                 for start, texts in blocks(batch["text"].to_pylist()):
                     hits = [(start + at, *rest) for at, *rest in index.find(texts)]

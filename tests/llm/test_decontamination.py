@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from ledgerflow.llm import decontamination
 from ledgerflow.llm.decontamination import WORD, ItemSearch, find_passages, passage_distance, without_leaks
 
 
@@ -55,15 +58,25 @@ def test_edited_passages_are_found(spark):
     assert {row.doc_id for row in kept.collect()} == {*texts} - {doc for doc, _ in found if doc is not None}
 
 
-def test_recall_at_the_largest_distance():
+@pytest.mark.parametrize("length, count", [(30, 200), (60, 150), (120, 100), (240, 60), (500, 50)])
+def test_recall_at_the_largest_distance(length, count):
     rng = random.Random(8)
     vocabulary = [f"word{k}" for k in range(2000)]
-    items = [(k, " ".join(rng.choices(vocabulary, k=30))) for k in range(200)]
+    items = [(k, " ".join(rng.choices(vocabulary, k=length))) for k in range(count)]
     index = ItemSearch(items)
-    texts = [" ".join(edited(text.split(), 6, rng, vocabulary)) for _, text in items]
+    texts = [" ".join(rng.choices(vocabulary, k=40) + edited(text.split(), length // 5, rng, vocabulary)) for _, text in items]
     assert len({text for text, item, *_ in index.find(texts) if text == item}) >= 0.9 * len(items)
 
 
+def test_a_large_benchmark_takes_several_passes(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [(k, " ".join(f"word{rng.randrange(900)}" for _ in range(20))) for k in range(60)]
+    docs = spark.createDataFrame([(k, f"before {text} after") for k, text in items], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 3000)
+    found = find_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row.doc_id, row.item_id, row.edits) for row in found.collect()) == [(k, k, 0) for k in range(60)]
+
+
 def test_distance_equals_brute_force():
     import numpy as np
     rng = np.random.default_rng(3)
