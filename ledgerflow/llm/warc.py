@@ -159,10 +159,15 @@ INDEX_SCHEMA = pa.schema([(name, pa.string() if kind == "string" else pa.int64()
                           for name, kind in (column.split() for column in INDEX.split(", "))])
 
 
+#: Captures whose index rows a task merges.
+MERGED_AT_ONCE = 20_000
+
+
 def merge_runs(runs: DataFrame) -> DataFrame:
     """Merge index runs, one per archive file and each in key order, into one
-    order over all partitions.  Ranges of the whole key bound what a task
-    holds, even when one URL has most of the captures."""
+    order over all partitions.  Ranges of the whole key, as many as the number
+    of captures asks for, bound what a task holds, even when one URL has most
+    of the captures."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, INDEX_SCHEMA)
         slices: dict[str, list[dict]] = {}
@@ -181,7 +186,8 @@ def merge_runs(runs: DataFrame) -> DataFrame:
         if merged:
             yield pa.RecordBatch.from_pylist(merged, schema=INDEX_SCHEMA)
 
-    return runs.repartitionByRange(*KEYS).mapInArrow(merge, INDEX)
+    ranges = runs.count() // MERGED_AT_ONCE + 1
+    return runs.repartitionByRange(ranges, *KEYS).mapInArrow(merge, INDEX)
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
