@@ -101,12 +101,17 @@ class ItemSearch:
         """By walk and window of ``length`` words, a hash of the sampled places."""
         walks = np.arange(len(self.places))[:, None]
         places = np.sort((self.places * 2 * length).astype(np.int64), axis=1)
+        due: dict[int, list[int]] = {}
+        for walk, steps in enumerate(places.tolist()):
+            for step in steps:
+                due.setdefault(step, []).append(walk)
         offset, keys = np.zeros((2, len(walks), len(starts)), np.int64)
         for step in range(places.max() + 1):
-            at = np.minimum(starts + np.minimum(offset, length - 1), len(stream) - 1)
-            words = np.where(offset < length, stream[at], 0)
-            for column in places.T:
-                keys = np.where((column == step)[:, None], keys * (len(self.vocabulary) + 1) + words, keys)
+            # In so few steps, no walk has left its window yet.
+            words = (stream[starts + offset] if step < length
+                     else np.where(offset < length, stream[starts + np.minimum(offset, length - 1)], 0))
+            for walk in due.get(step, ()):
+                keys[walk] = keys[walk] * (len(self.vocabulary) + 1) + words[walk]
             offset += self.steps[step][walks, self.kind[words]]
         return keys
 
@@ -141,7 +146,7 @@ class ItemSearch:
         slack = self.allowed[item] if len(pieces) > 2 else 0
         found = []
         for low, high, keys in zip(pieces, pieces[1:], self.keys[item]):
-            starts = np.arange(max(begin + low - slack, 0), min(end + low + slack, len(stream) - 1) + 1)
+            starts = np.arange(max(begin + low - slack, 0), min(end + low + slack, len(stream) - high + low) + 1)
             near = starts[(self.sample(stream, starts, high - low) == keys[:, None]).any(axis=0)] - low
             found += [near - slack, near + slack] if slack else [near]
         return np.concatenate(found)
@@ -153,8 +158,8 @@ class ItemSearch:
             return []
         # No window reaches from one text into the next but over its padding.
         padding = [0] * int((self.length + self.allowed).max())
-        codes = [[word or 0 for word in map(self.vocabulary.get, WORD.findall(text.lower()))] + padding for text in texts]
-        begins = np.cumsum([0, *map(len, codes)])
+        codes = [[word or 0 for word in map(self.vocabulary.get, WORD.findall(text.lower()))] + padding for text in texts] + [padding]
+        begins = np.cumsum([0, *map(len, codes[:-1])])
         stream = np.concatenate([np.array(words, np.int64) for words in codes])
         nearest: dict[tuple[int, int], int] = {}
         for item, begin, end in self.likely_places(stream):
