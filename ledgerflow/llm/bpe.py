@@ -289,8 +289,12 @@ def token_ids(text: Column, spec: str) -> Column:
         for batch in batches:
             rows = list(coder.encode_all(text.as_py() or "" for text in batch))
             offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.uint32), *rows]).astype(np.int32)
+            flat = np.concatenate([np.empty(0, np.uint32), *rows]).view(np.int32)
+            # A batch of long texts has large arrays; the next one needs their room.
+            del rows
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            del flat
+            pa.default_memory_pool().release_unused()
 
     return encode(text)
 

@@ -6,7 +6,6 @@ import re
 import uuid
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow import NativeFile, fs
 
 
@@ -35,6 +34,8 @@ def open_file(folder: str, name: str) -> NativeFile:
 
 def read_part(folder: str) -> pa.Table:
     """All rows that Spark wrote to one folder of Parquet files."""
+    from pyarrow.parquet import ParquetFile
+
     system, path = fs.FileSystem.from_uri(arrow_name(folder))
     files = sorted(file.path for file in system.get_file_info(fs.FileSelector(path)) if file.path.endswith(".parquet"))
-    return pa.concat_tables([pq.ParquetFile(system.open_input_file(file)).read() for file in files])
+    return pa.concat_tables([ParquetFile(system.open_input_file(file)).read() for file in files])

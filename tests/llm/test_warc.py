@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import warc
+from ledgerflow.llm.files import arrow_name
 from ledgerflow.session import new_run_dir
 
 
@@ -57,3 +58,8 @@ def test_loser_tree_merges_any_number_of_streams():
     for size in range(12):
         streams = [sorted((rng.randrange(9), k, j) for j in range(rng.randrange(6))) for k in range(size)]
         assert list(warc.LoserTree([iter(stream) for stream in streams])) == sorted(sum(streams, []))
+
+
+def test_folders_in_s3_have_arrows_name():
+    assert [arrow_name(folder) for folder in ("s3a://bucket/a", "s3n://b", "s3://b/s3a://", "hdfs://host/a", "/a")] == [
+        "s3://bucket/a", "s3://b", "s3://b/s3a://", "hdfs://host/a", "/a"]
