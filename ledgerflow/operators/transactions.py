@@ -233,13 +233,16 @@ def dead_letters(labelled: DataFrame, *others: str) -> DataFrame:
                     F.col("offset")).alias("headers"))
 
 
+def count_columns() -> list[Column]:
+    """Aggregates that count consumed, produced, dead-lettered and skipped records."""
+    return [F.count(F.lit(1)).alias("consumed"),
+            *[F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in
+              [("produced", PRODUCED), ("dead_lettered", DEAD_LETTERED), ("skipped", SKIPPED)]]]
+
+
 def outcome_counts(labelled: DataFrame) -> DataFrame:
     """One row: consumed, produced, dead-lettered and skipped records."""
-    return labelled.agg(
-        F.count(F.lit(1)).alias("consumed"),
-        F.count_if(F.col("outcome") == PRODUCED).alias("produced"),
-        F.count_if(F.col("outcome") == DEAD_LETTERED).alias("dead_lettered"),
-        F.count_if(F.col("outcome") == SKIPPED).alias("skipped"))
+    return labelled.agg(*count_columns())
 
 
 def partition_progress(labelled: DataFrame) -> DataFrame:
