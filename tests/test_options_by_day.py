@@ -73,3 +73,18 @@ def test_follow_up_keeps_every_flag(spark, sf001):
     followed = options.spike_follow_up(spark, sf001)
     assert followed.count() == options.option_spike_scan_by_day(spark, sf001).count()
     assert followed.where("next_date is not null and next_date <= as_of").count() == 0
+
+
+def test_screen_of_made_up_quotes(spark, tmp_path):
+    """One contract whose volume and price jump, and others that fail one rule each."""
+    day, monthly = dt.date(2024, 3, 28), dt.date(2024, 5, 17)
+    quotes = {"jumps": (12.0, 500, 2.0), "as ever": (12.0, 12, 2.0), "cheaper": (12.0, 500, 0.5), "too near": (11.0, 500, 2.0),
+              "too far": (15.0, 500, 2.0)}
+    chain = [(day, "T", monthly, "call", name, strike, 100, volume, price, i) for i, (name, (strike, volume, price)) in enumerate(quotes.items())]
+    chain.append((day, "T", monthly, "put", "put", 12.0, 100, 500, 2.0, 9))
+    bars = [("T", dt.date(2024, 3, 27), 1, 10.0)]
+    bars += [(row[4], day - dt.timedelta(back), 10 + back % 3, 1.0) for row in chain for back in range(1, 35)]
+    spark.createDataFrame(chain, SCHEMAS["option_chain"]).write.parquet(f"{tmp_path}/option_chain.parquet")
+    spark.createDataFrame(bars, SCHEMAS["daily_bars"]).write.parquet(f"{tmp_path}/daily_bars.parquet")
+    for rows in (options.option_spike_scan(spark, str(tmp_path)), options.option_spike_scan_by_day(spark, str(tmp_path))):
+        assert [(row.symbol, row.history_days, row.median, row.previous_close) for row in rows.collect()] == [("jumps", 20, 11.0, 1.0)]
