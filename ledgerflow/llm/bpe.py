@@ -278,7 +278,11 @@ class ForcedBoundaryBpe:
     def decode(self, ids: list[int]) -> str:
         """The text of ids, special tokens included; bytes that are not UTF-8
         become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
+        return decoded(self.token_bytes, ids)
+
+
+def decoded(token_bytes: list[bytes], ids: list[int]) -> str:
+    return b"".join(map(token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
 def token_ids(text: Column, spec: str) -> Column:
@@ -303,10 +307,12 @@ def token_text(ids: Column, spec: str) -> Column:
     """The text that an array of token ids stands for; null counts as empty."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = ForcedBoundaryBpe(spec)
+        # Decoding needs one table of the coder, which holds several.
+        token_bytes = ForcedBoundaryBpe(spec).token_bytes
         for batch in batches:
-            yield pa.array([coder.decode(row.values.to_numpy().tolist() if row.is_valid else [])
+            yield pa.array([decoded(token_bytes, row.values.to_numpy().tolist() if row.is_valid else [])
                             for row in batch], pa.string())
+            pa.default_memory_pool().release_unused()
 
     return decode(ids)
 
