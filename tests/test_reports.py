@@ -82,3 +82,21 @@ def test_flagged_values_are_parts_of_the_traded_ones(spark, sf001):
     rows = options.option_notional(spark, sf001).collect()
     assert any(row.flagged_notional > 0 for row in rows)
     assert all(0 <= row.flagged_notional <= row.traded_notional for row in rows)
+
+
+def test_inner_enrichment_keeps_events_whose_merchant_has_a_profile(spark, sf001):
+    profiles = {row.merchant_id: row.merchant_name for row in merchant.changelog_latest(spark, sf001).collect()}
+    left = merchant.enrich_left(spark, sf001).collect()
+    expected = {(row.partition, row.offset, profiles[row.merchant_id]) for row in left if row.merchant_id in profiles}
+    found = merchant.enrich_inner(spark, sf001).collect()
+    assert 0 < len(found) < len(left)
+    assert {(row.partition, row.offset, row.merchant_name) for row in found} == expected
+
+
+def test_projected_events_have_a_scaled_amount_and_no_name_yet(spark, sf001):
+    plain, doubled = ({(row.partition, row.offset): row for row in merchant.project_output(spark, sf001, factor).collect()} for factor in (1.0, 2.0))
+    decoded = merchant.decode_events(spark, sf001).where("amount > 0 and not isnan(amount)").collect()
+    assert plain.keys() == doubled.keys() and {row.merchant_name for row in plain.values()} == {"unknown"}
+    checked = [plain[row.partition, row.offset].amount == row.amount == doubled[row.partition, row.offset].amount / 2
+               for row in decoded if (row.partition, row.offset) in plain]
+    assert len(checked) > 1000 and all(checked)
