@@ -9,25 +9,45 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Integers that one row of :func:`_blocks` covers.  Half the bits of a 64-bit
+#: integer, so that sums of bits never overflow.
+BLOCK_BITS = 5
+BLOCK = 1 << BLOCK_BITS
+
+
+def _blocks(df: DataFrame, group: str, value: Column) -> DataFrame:
+    """The distinct values of each group, a row for every :data:`BLOCK`
+    neighbouring integers: the block's number ``_b`` and its values as
+    ``_bits``.  Null values share a row whose ``_b`` and ``_bits`` are null.
+
+    Setting bits takes a fixed amount of memory for a row, repeated values
+    are dropped before the shuffle, and what follows has few rows to keep.
+    """
+    value = value.cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(BLOCK - 1).cast("int"))
+    return df.groupBy(group, F.shiftright(value, BLOCK_BITS).alias("_b")).agg(F.bit_or(bit).alias("_bits"))
+
+
 def first_gap(df: DataFrame, group: str, value: str, out: str = "first_gap") -> DataFrame:
     """Smallest integer >= 0 absent from each group's values.
 
     Nulls and negatives are ignored, duplicates allowed; a group with no
-    usable value gives 0.  The candidates are 0 and every ``value + 1``; the
-    answer is the smallest candidate that is not a value.
+    usable value gives 0.  The candidates are 0, the first gap inside each
+    block of integers, and the start of each block that is missing after a
+    full one; only full blocks have to look for their successor.
     """
-    values = (df.where(F.col(value).isNotNull() & (F.col(value) >= 0))
-              .select(group, F.col(value).cast("bigint").alias("_v")).distinct())
-    groups = df.select(group).distinct()
-    candidates = (groups.select(group, F.lit(0).cast("bigint").alias("_v"))
-                  .unionByName(values.select(group, (F.col("_v") + 1).alias("_v")))
-                  .distinct())
-    gaps = candidates.join(values, [group, "_v"], "left_anti")
-    return gaps.groupBy(group).agg(F.min("_v").alias(out))
+    blocks = _blocks(df, group, F.when(F.col(value) >= 0, F.col(value)))
+    # The ones below the lowest zero.
+    leading = F.bit_count(F.col("_bits").bitwiseAND(F.bitwise_not(F.col("_bits") + 1)))
+    inside = blocks.select(group, "_b", F.when(leading < BLOCK, F.col("_b") * BLOCK + leading).alias("_gap"))
+    after_full = (blocks.where(leading == BLOCK).select(group, (F.col("_b") + 1).alias("_b"))
+                  .join(blocks, [group, "_b"], "left_anti").select(group, "_b", (F.col("_b") * BLOCK).alias("_gap")))
+    return (inside.unionByName(after_full).groupBy(group)
+            .agg(F.when(F.min("_b") == 0, F.min("_gap")).otherwise(F.lit(0)).cast("bigint").alias(out)))
 
 
 def missing_by_checksum(df: DataFrame, group: str, value: str) -> DataFrame:

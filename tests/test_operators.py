@@ -254,3 +254,16 @@ def test_leave_one_out_large_groups_match_brute_force(spark):
                 p *= o
             want = p if -2 ** 63 <= p < 2 ** 63 else None
             assert got[(g, v)] == want, (g, v)
+
+
+def test_first_gap_across_blocks_of_integers(spark):
+    full = list(range(64))
+    rows = [(1, v) for v in full] + [(2, v) for v in full if v != 40] + [(3, v) for v in range(32, 64)] + \
+           [(4, v) for v in [*range(32), 70]] + [(5, None)] + [(6, v) for v in (-40, 0, 31, 32)]
+    df = spark.createDataFrame(rows, "g bigint, v bigint")
+    assert {r.g: r.first_gap for r in sq.first_gap(df, "g", "v").collect()} == {1: 64, 2: 40, 3: 0, 4: 32, 5: 0, 6: 1}
+
+
+def test_first_gap_keeps_one_row_of_neighbouring_values(spark):
+    plan = sq.first_gap(spark.range(100).selectExpr("id div 10 g", "id % 10 v"), "g", "v")
+    assert "bit_or" in plan._jdf.queryExecution().optimizedPlan().toString()
