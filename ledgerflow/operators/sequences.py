@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,12 @@ def _blocks(df: DataFrame, group: str, value: Column) -> DataFrame:
     return df.groupBy(group, F.shiftright(value, BLOCK_BITS).alias("_b")).agg(F.bit_or(bit).alias("_bits"))
 
 
+def _values(block: Column, bits: Column) -> Column:
+    """The values that a row of :func:`_blocks` stands for."""
+    held = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: F.getbit(bits, i) == 1)
+    return F.transform(held, lambda i: block * BLOCK + i)
+
+
 def first_gap(df: DataFrame, group: str, value: str, out: str = "first_gap") -> DataFrame:
     """Smallest integer >= 0 absent from each group's values.
 
@@ -61,18 +67,21 @@ def missing_by_checksum(df: DataFrame, group: str, value: str) -> DataFrame:
             .select(group, F.col("_n").cast("int").alias("n"), missing.alias("missing")))
 
 
-def _product(values) -> F.Column:
-    """Exact 64-bit product of an array; null on overflow."""
-    return F.aggregate(values, F.lit(1).cast("bigint"),
-                       lambda acc, x: F.try_multiply(acc, x.cast("bigint")))
-
-
 #: Distinct integers other than 0, 1 and -1 have |v| >= 2, so a product of
 #: 64 of them exceeds 64 bits: a member whose other non-zero members number
 #: more than this bound can only get null (or 0 when a zero is among them).
 EXACT_GROUP_LIMIT = 65
 
 
+def _product_without(members: Column, member: Column) -> Column:
+    """Exact 64-bit product of the non-zero members other than ``member``;
+    null on overflow.  -1 comes first, as it could bring a product that is
+    one too large back into range."""
+    sign = F.when((member != -1) & F.array_contains(members, F.lit(-1).cast("bigint")), -1).otherwise(1).cast("bigint")
+    return F.aggregate(members, sign, lambda product, other: F.when(
+        (other == member) | other.isin(0, -1), product).otherwise(F.try_multiply(product, other)))
+
+
 def leave_one_out_product(df: DataFrame, group: str, value: str) -> DataFrame:
     """For each distinct non-null member of a group, the product of the other
     members as a 64-bit integer, without division; 1 for a group of one,
@@ -81,33 +90,27 @@ def leave_one_out_product(df: DataFrame, group: str, value: str) -> DataFrame:
     Zeros are counted separately, so a zero among the others gives 0 even
     when the non-zero product would overflow.  Group sizes come from a
     partial aggregation; only groups small enough for the product to fit
-    (at most :data:`EXACT_GROUP_LIMIT` + 1 non-zero members) are ordered in
-    a window, where the non-zero product of the members before and after
-    each one is taken over window frames.  Larger groups, however hot, are
+    (at most :data:`EXACT_GROUP_LIMIT` + 1 non-zero members) are gathered in
+    an array, whose members are multiplied.  Larger groups, however hot, are
     answered from their counts alone, row by row.
     """
-    members = (df.where(F.col(value).isNotNull())
-               .select(group, F.col(value).alias("_m")).distinct())
-    sizes = members.groupBy(group).agg(F.count_if(F.col("_m") != 0).alias("_nz"),
-                                       F.count_if(F.col("_m") == 0).alias("_z"))
-    sized = members.join(sizes, group)
-    others_zero = F.col("_z") - F.when(F.col("_m") == 0, 1).otherwise(0)
-    small = sized.where(F.col("_nz") <= EXACT_GROUP_LIMIT + 1)
-    large = sized.where(F.col("_nz") > EXACT_GROUP_LIMIT + 1)
-
-    w = Window.partitionBy(group).orderBy("_m")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    nz = F.when(F.col("_m") != 0, F.col("_m"))
-    prod = F.try_multiply(_product(F.collect_list(nz).over(before)),
-                          _product(F.collect_list(nz).over(after)))
-    exact = small.select(
-        group, F.col("_m").alias(value),
-        F.when(others_zero > 0, F.lit(0).cast("bigint")).otherwise(prod).alias("product"))
-    bounded = large.select(
-        group, F.col("_m").alias(value),
-        F.when(others_zero > 0, F.lit(0).cast("bigint")).otherwise(
-            F.lit(None).cast("bigint")).alias("product"))
+    kind = df.schema[value].dataType
+    blocks = _blocks(df.where(F.col(value).isNotNull() & F.col(group).isNotNull()), group, F.col(value))
+    zeros = F.when(F.col("_b") == 0, F.col("_bits").bitwiseAND(1)).otherwise(0)
+    large = (blocks.groupBy(group).agg(F.sum(F.bit_count("_bits") - zeros).alias("_nz"), F.sum(zeros).alias("_z"))
+             .where(F.col("_nz") > EXACT_GROUP_LIMIT + 1))
+
+    small = (blocks.join(large, group, "left_anti").groupBy(group)
+             .agg(F.flatten(F.collect_list(_values(F.col("_b"), F.col("_bits")))).alias("_all")))
+    has_zero = F.array_contains("_all", F.lit(0).cast("bigint"))
+    products = F.transform("_all", lambda m: F.struct(m.alias("m"), F.when(
+        has_zero & (m != 0), F.lit(0).cast("bigint")).otherwise(_product_without(F.col("_all"), m)).alias("product")))
+    exact = small.select(group, F.explode(products).alias("_p")).select(
+        group, F.col("_p.m").cast(kind).alias(value), "_p.product")
+
+    members = blocks.join(large, group).select(group, "_z", F.explode(_values(F.col("_b"), F.col("_bits"))).alias("_m"))
+    bounded = members.select(group, F.col("_m").cast(kind).alias(value),
+                             F.when((F.col("_z") > 0) & (F.col("_m") != 0), F.lit(0).cast("bigint")).alias("product"))
     return exact.unionByName(bounded)
 
 

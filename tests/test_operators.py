@@ -267,3 +267,18 @@ def test_first_gap_across_blocks_of_integers(spark):
 def test_first_gap_keeps_one_row_of_neighbouring_values(spark):
     plan = sq.first_gap(spark.range(100).selectExpr("id div 10 g", "id % 10 v"), "g", "v")
     assert "bit_or" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_leave_one_out_product_at_the_smallest_integer(spark):
+    # The product of -2**62, -2 and -1 is the smallest 64-bit integer, though without -1 it is too large.
+    rows = [(1, v) for v in (-2**62, -2, -1, 33)] + [(2, v) for v in (-40, 0, 31, 32)]
+    df = spark.createDataFrame(rows, "g bigint, v bigint")
+    products = {(r.g, r.v): r.product for r in sq.leave_one_out_product(df, "g", "v").collect()}
+    assert products == {(1, -2**62): 66, (1, -2): None, (1, -1): None, (1, 33): -2**63,
+                        (2, -40): 0, (2, 0): -40 * 31 * 32, (2, 31): 0, (2, 32): 0}
+
+
+def test_leave_one_out_product_sorts_no_members(spark):
+    """A window would sort every member of the table and hold much of it in memory."""
+    products = sq.leave_one_out_product(spark.range(100).selectExpr("id div 10 g", "id % 10 v"), "g", "v")
+    assert "Window" not in products._jdf.queryExecution().optimizedPlan().toString()
