@@ -38,11 +38,15 @@ def replay_with_outages(log: DataFrame, outages: DataFrame, out_dir: str) -> Dat
 
     Labels are stored in the table ``labelled`` first, so all other tables
     below ``out_dir`` agree: ``output``, ``dead_letters``, ``counts`` and
-    ``progress``.
+    ``progress``.  A valid record keeps its payload there only if its lookup
+    failed.
     """
     span = log.agg(F.min("ts").alias("since"), F.max("ts").alias("until")).first()
     records = tr.validate_schema(tr.distinct_records(log))
     looked_up = look_up(records.where("valid"), outages, F.col("ts"), span.since, span.until)
+    # Only a failed lookup can make a dead letter; other records are sorted without what they came with.
+    failed = F.col("status") == "failed"
+    looked_up = looked_up.withColumns({name: F.when(failed, F.col(name)) for name in ("key", "value", "topic")})
     labelled = tr.label_looked_up(looked_up, records.where("not valid"))
     # A record after the produced one needs no lookup, nor does an invalid one.
     needless = (F.col("outcome") == tr.SKIPPED) | ~F.col("valid")

@@ -133,3 +133,19 @@ def test_a_second_redrive_produces_nothing(spark, stopped):
     assert sorted(map(tuple, produced.collect())) == [("t1", 1), ("t2", 1), ("t3", 1)]
     left = spark.read.parquet(f"{out}/second/dead_letters")
     assert left.collect() == letters.where(F.col("offset") == 5).collect()
+
+
+def test_only_records_with_failed_lookups_carry_their_payload(spark, tmp_path):
+    from ledgerflow.plans.redrive import replay_with_outages
+    # Made-up transactions: one of a merchant in an outage, one of another, and one that is no JSON.
+    text = '{"merchantId":"%s","transactionId":"%s","amount":1,"eventTimestampMs":1700000000000}'
+    values = [text % ("down", "a"), text % ("up", "b"), "no json"]
+    log = spark.createDataFrame([("k", bytearray(v.encode()), "made-up", 0, i) for i, v in enumerate(values)],
+                                "key string, value binary, topic string, partition int, offset bigint"
+                                ).selectExpr("*", "timestamp'2024-01-05 12:00:00' ts")
+    outages = spark.sql("select 1L outage_id, 'down' merchant_id, timestamp'2024-01-05' starts_at, "
+                        "cast(null as timestamp) ends_at, 400 http_status, 9 failed_calls")
+    kept = {r.offset: r.value and bytes(r.value).decode() for r in replay_with_outages(log, outages, f"{tmp_path}/out").collect()}
+    assert kept == {0: values[0], 1: None, 2: values[2]}
+    letters = spark.read.parquet(f"{tmp_path}/out/dead_letters").collect()
+    assert {(r.offset, r.key, r.topic, bytes(r.value).decode()) for r in letters} == {(i, "k", "made-up", values[i]) for i in (0, 2)}
