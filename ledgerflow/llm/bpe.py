@@ -4,7 +4,8 @@ Merging can never join two neighbouring bytes that stand side by side in no
 vocabulary token.  Wherever such a pair occurs, a token boundary is certain,
 so the text may be cut there and each fragment encoded on its own.  Almost
 every word start is such a place, so fragments repeat all over a corpus:
-a task encodes the different ones and puts their ids together again.
+a task encodes the different ones, keeps their ids for the texts to come, and
+puts the ids together again.
 
 The tokens equal those of the ``tokenizers`` library for the same file.
 """
@@ -55,7 +56,7 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
-#: Characters of text that are encoded together.
+#: Characters that are encoded together, or ids that are decoded together.
 BLOCK_CHARS = 1 << 23
 
 
@@ -78,16 +79,18 @@ class WordMerger:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self.size = max(vocab.values(), default=0) + 2
         self.none = len(pairs)
-        keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs] + [self.size ** 2], np.int64)
+        keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs] + [self.size ** 2],
+                        np.min_scalar_type(self.size ** 2))
         self.rank = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank]
         self.product = np.array([vocab[a + b] for a, b in pairs] + [0], np.uint32)
         self.first = np.zeros(256, np.uint32)
         for letter, byte in alphabet.items():
             self.first[byte] = vocab.get(letter, self.size - 1)
+        self.byte_ranks = self.ranks(self.first[:, None], self.first[None, :]).astype(np.int32).reshape(-1)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left.astype(np.int64) * self.size + right
+        wanted = left.astype(self.keys.dtype) * self.keys.dtype.type(self.size) + right
         at = np.searchsorted(self.keys, wanted)
         return np.where(self.keys[at] == wanted, self.rank[at], self.none)
 
@@ -95,7 +98,7 @@ class WordMerger:
         """For words of one length, given as a row of bytes each: the numbers
         of words that end up with as many tokens, and those tokens."""
         tokens, numbers = self.first[words], np.arange(len(words))
-        ranks = self.ranks(tokens[:, :-1], tokens[:, 1:])
+        ranks = self.byte_ranks[words[:, :-1].astype(np.uint16) << 8 | words[:, 1:]]
         while ranks.size:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(ranks)), at]
@@ -113,10 +116,39 @@ class WordMerger:
         yield numbers, tokens
 
 
+def binaries(sizes: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    """``data`` as values of so many bytes each."""
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def contents(values: pa.LargeBinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values as numbers of one kind, and where each value
+    begins and the last one ends among them."""
+    data = np.frombuffer(values.buffers()[2] or b"", kind)
+    return data, np.frombuffer(values.buffers()[1], np.int64, len(values) + 1) // data.itemsize
+
+
+class KnownWords:
+    """Words and their ids, searched for many words at once."""
+
+    def __init__(self):
+        self.words = self.ids = pa.array([], pa.large_binary())
+
+    def add(self, words: pa.LargeBinaryArray, ids: pa.LargeBinaryArray) -> None:
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, ids])
+
+    def places(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """The place of each word, -1 for an unknown one."""
+        return np.array(pa.compute.index_in(words, self.words).fill_null(-1), np.int64)
+
+
 class ForcedBoundaryBpe:
     """Encoder and decoder of one byte-level BPE vocabulary.
 
-    ``cached_fragments`` bounds the memory for fragments already encoded; a
+    ``cached_fragments`` bounds the memory for fragments already encoded, plain
+    words and others each; a
     full cache is emptied and filled again, which changes no result.
     """
 
@@ -143,6 +175,7 @@ class ForcedBoundaryBpe:
         self.model = self.library.model
         self.cached_fragments = cached_fragments
         self.fragments = Memo(self._encode_fragment)
+        self.known = KnownWords()
         plain = not any(parts["model"].get(name) for name in ("ignore_merges", "dropout", "continuing_subword_prefix",
                                                               "end_of_word_suffix"))
         self.merger = WordMerger(parts["model"]["vocab"], parts["model"]["merges"], self.alphabet) if plain else None
@@ -208,47 +241,56 @@ class ForcedBoundaryBpe:
                     cut[begin + a + 1:begin + b] = False
                     cut[[begin + a, begin + b]] = True
         cuts = np.flatnonzero(cut)
-        fragments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1,
-                                                     [None, pa.py_buffer(cuts), pa.py_buffer(codes)]).dictionary_encode()
-        ids, first, count = self._encode_fragments(fragments.dictionary)
-        which = fragments.indices.to_numpy()
-        ends = np.cumsum(count[which])
-        starts = ends - count[which]
-        ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[which] - starts, count[which])]
-        bounds = np.append(starts, len(ids))[np.searchsorted(cuts, begins)]
+        fragments = binaries(np.diff(cuts), codes).dictionary_encode()
+        ids, places = self._encode_fragments(fragments.dictionary)
+        ids, starts = contents(ids.take(pa.array(places[fragments.indices.to_numpy()])), np.uint32)
+        bounds = starts[np.searchsorted(cuts, begins)]
         for a, b in zip(bounds, bounds[1:]):
             yield ids[a:b]
 
-    def _encode_fragments(self, fragments: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids in one array, with the place of the first and the number of
-        ids by fragment."""
-        data = np.frombuffer(b"".join(fragments.to_pylist()), np.uint8)
-        size = pa.compute.binary_length(fragments).to_numpy()
-        begin = np.cumsum(size) - size
-        plain = self._plain_words(data, begin, size)
-        numbers, pieces = [], []
-        for length in np.unique(size[plain]):
-            alike = np.flatnonzero(plain & (size == length))
-            for part, tokens in self.merger.merge(data[begin[alike][:, None] + np.arange(length)]):
-                numbers.append(alike[part])
-                pieces.append(tokens)
-        first, count = np.zeros((2, len(size)), np.int64)
-        at = 0
-        for part, tokens in zip(numbers, pieces):
-            first[part] = at + np.arange(len(part)) * tokens.shape[1]
-            count[part] = tokens.shape[1]
-            at += tokens.size
-        others = np.flatnonzero(~plain)
+    def _encode_fragments(self, fragments: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """An array of ids, and each fragment's place in it."""
+        plain = self._plain_words(*contents(fragments, np.uint8))
+        words, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        places = np.zeros(len(fragments), np.int64)
+        ids, places[words] = self._encode_words(fragments.take(pa.array(words)))
         if len(self.fragments) > self.cached_fragments:
             self.fragments.clear()
         rest = [self.fragments[part] for part in fragments.take(pa.array(others)).to_pylist()]
-        count[others] = [len(ids) // 4 for ids in rest]
-        first[others] = at + np.cumsum(count[others]) - count[others]
-        return np.concatenate([*(tokens.ravel() for tokens in pieces), np.frombuffer(b"".join(rest), np.uint32)]), first, count
+        places[others] = len(ids) + np.arange(len(others))
+        return pa.concat_arrays([ids, pa.array(rest, pa.large_binary())]), places
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """The same for plain words.  Those of earlier blocks are known."""
+        if len(self.known.words) > self.cached_fragments:
+            self.known = KnownWords()
+        # A search reads all known words, which a few new ones are not worth.
+        known = self.known if len(words) * 16 > len(self.known.words) else KnownWords()
+        places = known.places(words)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            order, ids = self._merge_words(words.take(pa.array(new)))
+            places[new[order]] = len(known.words) + np.arange(len(new))
+            known.add(words.take(pa.array(new[order])), ids)
+        return known.ids, places
+
+    def _merge_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        """The numbers of the words in another order, and the ids in that order."""
+        data, begin = contents(words, np.uint8)
+        size = np.diff(begin)
+        order, sizes, ids = [], [], []
+        for length in np.unique(size):
+            alike = np.flatnonzero(size == length)
+            for part, tokens in self.merger.merge(data[begin[alike][:, None] + np.arange(length)]):
+                order.append(alike[part])
+                sizes.append(np.full(len(part), 4 * tokens.shape[1]))
+                ids.append(tokens.ravel())
+        return np.concatenate(order), binaries(np.concatenate(sizes), np.concatenate(ids))
 
-    def _plain_words(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    def _plain_words(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which fragments are one short word of Latin letters, perhaps after
         a space: :data:`WORDS` leaves those whole."""
+        begin, size = bounds[:-1], np.diff(bounds)
         if self.merger is None or not len(data):
             return np.zeros(len(size), bool)
         lead = np.concatenate([[0], data[:-1]]) == 0xC3
@@ -285,6 +327,24 @@ def decoded(token_bytes: list[bytes], ids: list[int]) -> str:
     return b"".join(map(token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
+def decoded_rows(token_bytes: pa.LargeBinaryArray, rows: pa.ListArray) -> pa.StringArray:
+    """:func:`decoded` for each row of ids; a null row has none."""
+    sizes = pa.compute.list_value_length(rows).fill_null(0).to_numpy()
+    ends = np.cumsum(sizes, dtype=np.int64)
+    ids, texts = rows.flatten(), [pa.array([], pa.string())]
+    # Rows are taken in groups, as a gathered token needs more room than its id.
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_CHARS)) + 1).tolist(), len(rows)]
+    for a, b in zip(cuts, cuts[1:]):
+        begin = ends[a] - sizes[a] if a < b else 0
+        data, starts = contents(token_bytes.take(ids[begin:ends[b - 1] if a < b else 0]), np.uint8)
+        text = binaries(np.diff(starts[np.concatenate([[0], ends[a:b] - begin])]), data)
+        try:
+            texts.append(text.cast(pa.string()))
+        except pa.ArrowInvalid:
+            texts.append(pa.array([value.decode("utf-8", errors="replace") for value in text.to_pylist()], pa.string()))
+    return pa.concat_arrays(texts)
+
+
 def token_ids(text: Column, spec: str) -> Column:
     """``array<int>`` of the whole text's token ids; null counts as empty."""
     @F.arrow_udf("array<int>")
@@ -308,10 +368,9 @@ def token_text(ids: Column, spec: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Decoding needs one table of the coder, which holds several.
-        token_bytes = ForcedBoundaryBpe(spec).token_bytes
+        token_bytes = pa.array(ForcedBoundaryBpe(spec).token_bytes, pa.large_binary())
         for batch in batches:
-            yield pa.array([decoded(token_bytes, row.values.to_numpy().tolist() if row.is_valid else [])
-                            for row in batch], pa.string())
+            yield decoded_rows(token_bytes, batch)
             pa.default_memory_pool().release_unused()
 
     return decode(ids)

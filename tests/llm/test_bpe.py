@@ -1,5 +1,6 @@
 """The encoder against the tokenizers library, which defines the right ids."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +47,26 @@ def test_broken_bytes_decode_like_the_library(coder, library):
     assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_known_words_are_not_merged_again(spec, library, monkeypatch):
+    coder, merged = bpe.ForcedBoundaryBpe(spec), []
+    merge = coder.merger.merge
+    monkeypatch.setattr(coder.merger, "merge", lambda words: merged.extend(map(bytes, words)) or merge(words))
+    for text, new in (("some words of interest", {b"some", b" words", b" of", b" interest"}),
+                      ("some interest of others", {b" others"}), ("some words", set())):
+        merged.clear()
+        assert coder.encode(text).tolist() == library.encode(text).ids
+        assert set(merged) == new
+
+
+@pytest.mark.parametrize("together", [1, 3, 1 << 23])
+def test_rows_decode_alike_in_groups_of_any_size(coder, library, monkeypatch, together):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", together)
+    # Ids made up to hold parts of characters: 160 and 161 are single bytes.
+    rows = [[160], None, [], library.encode("é 日本 of").ids, [50256, 161], None]
+    got = bpe.decoded_rows(pa.array(coder.token_bytes, pa.large_binary()), pa.array(rows, pa.list_(pa.int32())))
+    assert got.to_pylist() == [library.decode(row or [], skip_special_tokens=False) for row in rows]
+
+
 def test_columns_round_trip(spark, spec, library):
     rows = [(k, text, "kept", [0]) for k, text in enumerate([*TEXTS, None, TEXTS[5]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string, token_ids array<int>")
